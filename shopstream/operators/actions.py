@@ -48,7 +48,7 @@ def normalize_actions(actions: DataFrame) -> DataFrame:
     become arrays of ids with blank pieces dropped.
     """
     cols = {
-        "date": F.try_to_date("date", F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else F.to_date("date"),
+        "date": F.try_to_date("date", "yyyy-MM-dd"),
         "action_time": parse_action_time("action_time"),
         "click_category_id": F.when(F.col("click_category_id") != -1, F.col("click_category_id")),
         "click_product_id": F.when(F.col("click_product_id") != -1, F.col("click_product_id")),
