@@ -2,8 +2,11 @@
 windows, periods, failure streaks, timeouts and behaviour rules.
 
 Rows of a key are put in a total order given by the caller (time first, then tie-breaks);
-identical rows are interchangeable.  The window operators below are partitioned by the key,
-so Spark sorts each key's rows once and streams through them.
+identical rows are interchangeable.  Without ``bucket`` the operators use windows
+partitioned by the key, which is cheapest when no key is large.  With ``bucket`` (a column
+that never decreases along the order, such as the hour of the event time) they number rows
+per (key, bucket) and fetch neighbours by joining on (key, position), so that a key holding
+a large share of the rows is spread over many tasks (``shopstream.operators.ordering``).
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.arith import floor_div
 from shopstream.functions.times import from_epoch_ms
+from shopstream.operators.ordering import POS, null_safe_match, with_neighbours, with_positions
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -27,65 +31,117 @@ def key_order(keys: str | Sequence[str], order: Sequence[str | Column]) -> Windo
     return Window.partitionBy(*_cols(keys)).orderBy(*order)
 
 
-def with_next(df: DataFrame, keys, order, col: str, out: str) -> DataFrame:
+def with_next(df: DataFrame, keys, order, col: str, out: str, bucket: Column | None = None) -> DataFrame:
     """Each row with the following row's ``col`` in its key's order (null for the last)."""
-    return df.withColumn(out, F.lead(col).over(key_order(keys, order)))
+    if bucket is None:
+        return df.withColumn(out, F.lead(col).over(key_order(keys, order)))
+    near = with_neighbours(with_positions(df, _cols(keys), order, bucket), _cols(keys), [col], [1])
+    return near.withColumnRenamed(f"{col}__1", out).drop(POS)
 
 
-def running_count(df: DataFrame, keys, order, out: str = "running_count") -> DataFrame:
+def running_count(df: DataFrame, keys, order, out: str = "running_count", bucket: Column | None = None) -> DataFrame:
     """Each row's position in its key's order, from 1."""
-    return df.withColumn(out, F.row_number().over(key_order(keys, order)).cast("bigint"))
+    if bucket is None:
+        return df.withColumn(out, F.row_number().over(key_order(keys, order)).cast("bigint"))
+    return with_positions(df, _cols(keys), order, bucket).withColumn(out, F.col(POS).cast("bigint")).drop(POS)
 
 
-def moving_average(df: DataFrame, keys, order, value: str, preceding: int = 3, out: str = "avg") -> DataFrame:
+def moving_average(
+    df: DataFrame, keys, order, value: str, preceding: int = 3, out: str = "avg", bucket: Column | None = None
+) -> DataFrame:
     """Floored mean of ``value`` over the row and up to ``preceding`` rows before it."""
-    w = key_order(keys, order).rowsBetween(-preceding, 0)
-    return df.withColumn(out, floor_div(F.sum(value).over(w), F.count(value).over(w)))
-
-
-def sliding_sequences(df: DataFrame, keys, order, col: str, n: int = 3, out: str = "path") -> DataFrame:
+    if bucket is None:
+        w = key_order(keys, order).rowsBetween(-preceding, 0)
+        return df.withColumn(out, floor_div(F.sum(value).over(w), F.count(value).over(w)))
+    shifts = list(range(-1, -preceding - 1, -1))
+    near = with_neighbours(with_positions(df, _cols(keys), order, bucket), _cols(keys), [value], shifts)
+    vals = F.filter(F.array(F.col(value), *[F.col(f"{value}__{s}") for s in shifts]), lambda v: v.isNotNull())
+    total = F.aggregate(vals, F.lit(0).cast("decimal(38,0)"), lambda acc, v: acc + v.cast("decimal(38,0)"))
+    return near.withColumn(out, floor_div(total, F.size(vals))).drop(POS, *[f"{value}__{s}" for s in shifts])
+
+
+def sliding_sequences(
+    df: DataFrame, keys, order, col: str, n: int = 3, out: str = "path", bucket: Column | None = None
+) -> DataFrame:
     """Every run of ``n`` consecutive values of a key, in order, from each row that has
     ``n - 1`` followers."""
-    w = key_order(keys, order)
-    followers = df.withColumns({f"_next{i}": F.lead(col, i).over(w) for i in range(1, n)})
-    # A present follower is a row, so test the last one's presence with a row marker.
-    marker = F.lead(F.lit(1), n - 1).over(w) if n > 1 else F.lit(1)
-    followers = followers.withColumn("_has_all", marker)
-    path = F.array(F.col(col), *[F.col(f"_next{i}") for i in range(1, n)])
+    if bucket is None:
+        w = key_order(keys, order)
+        followers = df.withColumns({f"{col}__{i}": F.lead(col, i).over(w) for i in range(1, n)})
+        # A present follower is a row, so test the last one's presence with a row marker.
+        followers = followers.withColumn("_present__last", F.lead(F.lit(1), n - 1).over(w) if n > 1 else F.lit(1))
+    else:
+        marked = with_positions(df, _cols(keys), order, bucket).withColumn("_present", F.lit(1))
+        followers = with_neighbours(marked, _cols(keys), [col, "_present"], list(range(1, n))).drop(POS, "_present")
+        followers = followers.withColumn("_present__last", F.col(f"_present__{n - 1}") if n > 1 else F.lit(1))
+        followers = followers.drop(*[f"_present__{i}" for i in range(1, n)])
+    path = F.array(F.col(col), *[F.col(f"{col}__{i}") for i in range(1, n)])
     return (
-        followers.where(F.col("_has_all").isNotNull())
+        followers.where(F.col("_present__last").isNotNull())
         .withColumn(out, path)
-        .drop("_has_all", *[f"_next{i}" for i in range(1, n)])
+        .drop("_present__last", *[f"{col}__{i}" for i in range(1, n)])
     )
 
 
-def count_window(df: DataFrame, keys, order, value: str, size: int = 5, slide: int = 5) -> DataFrame:
+def count_window(
+    df: DataFrame, keys, order, value: str, size: int = 5, slide: int = 5, bucket: Column | None = None
+) -> DataFrame:
     """Fire at every ``slide``-th row of a key: the floored mean of ``value`` over its last
     ``size`` rows.  A short tail does not fire."""
-    w = key_order(keys, order)
-    frame = w.rowsBetween(-(size - 1), 0)
-    pos = F.row_number().over(w)
-    fired = df.select(
-        *_cols(keys),
-        pos.cast("bigint").alias("position"),
-        F.sum(value).over(frame).alias("_sum"),
-    ).where((F.col("position") % slide == 0) & (F.col("position") >= size))
+    if bucket is None:
+        w = key_order(keys, order)
+        fired = df.select(
+            *_cols(keys),
+            F.row_number().over(w).cast("bigint").alias("position"),
+            F.sum(value).over(w.rowsBetween(-(size - 1), 0)).alias("_sum"),
+        )
+    else:
+        pos = with_positions(df.select(*_cols(keys), *[o for o in order if o not in _cols(keys)] + ([value] if value not in order else [])), _cols(keys), order, bucket)
+        firing = pos.where((F.col(POS) % slide == 0) & (F.col(POS) >= size))
+        # Each firing row gathers the ``size`` rows ending at it by an equi-join on position.
+        wanted = firing.select(
+            *_cols(keys), F.col(POS).alias("position"), F.explode(F.sequence(F.col(POS) - (size - 1), F.col(POS))).alias(POS)
+        )
+        values = pos.select(*_cols(keys), POS, value).alias("v")
+        wanted = wanted.alias("w")
+        fired = (
+            wanted.join(values, null_safe_match(wanted, values, [*_cols(keys), POS]))
+            .groupBy(*[F.col(f"w.{k}").alias(k) for k in _cols(keys)], F.col("w.position").cast("bigint").alias("position"))
+            .agg(F.sum(f"v.{value}").alias("_sum"))
+        )
+    fired = fired.where((F.col("position") % slide == 0) & (F.col("position") >= size))
     return fired.select(*_cols(keys), "position", floor_div(F.col("_sum"), F.lit(size)).alias("mean_ts"))
 
 
-def consecutive_matches(df: DataFrame, keys, order, is_hit: Column, ts: str, n: int = 3) -> DataFrame:
+def consecutive_matches(
+    df: DataFrame, keys, order, is_hit: Column, ts: str, n: int = 3, bucket: Column | None = None
+) -> DataFrame:
     """Every row that completes ``n`` hits in a row for its key (any other row breaks the
-    run; matches overlap; no time limit), with the times of the ``n`` hits."""
-    w = key_order(keys, order)
+    run; matches overlap; no time limit), with the times of the ``n`` hits as ``_t0`` (the
+    first) to ``_t<n-1>`` (this row)."""
     marked = df.withColumn("_hit", F.coalesce(is_hit, F.lit(False)))
-    prev_hits = [F.lag("_hit", i).over(w) for i in range(1, n)]
-    prev_ts = [F.lag(ts, i).over(w) for i in range(n - 1, 0, -1)]
+    if bucket is None:
+        w = key_order(keys, order)
+        prev_hits = [F.lag("_hit", i).over(w) for i in range(1, n)]
+        prev_ts = [F.lag(ts, i).over(w) for i in range(n - 1, 0, -1)]
+    else:
+        shifts = list(range(-1, -n, -1))
+        marked = with_neighbours(with_positions(marked, _cols(keys), order, bucket), _cols(keys), ["_hit", ts], shifts)
+        prev_hits = [F.col(f"_hit__{-i}") for i in range(1, n)]
+        prev_ts = [F.col(f"{ts}__{-i}") for i in range(n - 1, 0, -1)]
     all_hit = F.col("_hit")
     for h in prev_hits:
         all_hit = all_hit & F.coalesce(h, F.lit(False))
-    return marked.select(*_cols(keys), all_hit.alias("_match"), *[p.alias(f"_t{i}") for i, p in enumerate(prev_ts)], F.col(ts).alias(f"_t{n - 1}")).where(
-        "_match"
-    ).drop("_match")
+    return (
+        marked.select(
+            *_cols(keys),
+            all_hit.alias("_match"),
+            *[p.alias(f"_t{i}") for i, p in enumerate(prev_ts)],
+            F.col(ts).alias(f"_t{n - 1}"),
+        )
+        .where("_match")
+        .drop("_match")
+    )
 
 
 def followed_within(
@@ -130,19 +186,26 @@ def rule_in_force(ts: Column, rules: Sequence[tuple[str, str, str]]) -> tuple[Co
     return first, second
 
 
-def rule_matches(df: DataFrame, keys, order, kind: str, ts: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+def rule_matches(
+    df: DataFrame, keys, order, kind: str, ts: str, rules: Sequence[tuple[str, str, str]], bucket: Column | None = None
+) -> DataFrame:
     """Rows whose (previous kind, kind) equals the rule in force at this row's time.
 
     The rules are a short list given by the caller, so they become one CASE expression
     rather than a join.
     """
-    w = key_order(keys, order)
     first, second = rule_in_force(F.col(ts), rules)
-    paired = df.select(
+    if bucket is None:
+        w = key_order(keys, order)
+        prev_kind, prev_ts, base = F.lag(kind).over(w), F.lag(ts).over(w), df
+    else:
+        base = with_neighbours(with_positions(df, _cols(keys), order, bucket), _cols(keys), [kind, ts], [-1])
+        prev_kind, prev_ts = F.col(f"{kind}__-1"), F.col(f"{ts}__-1")
+    paired = base.select(
         *_cols(keys),
-        F.lag(kind).over(w).alias("first_kind"),
+        prev_kind.alias("first_kind"),
         F.col(kind).alias("second_kind"),
-        F.lag(ts).over(w).alias("first_time"),
+        prev_ts.alias("first_time"),
         F.col(ts).alias("second_time"),
         first.alias("_r1"),
         second.alias("_r2"),

@@ -96,7 +96,7 @@ def ad_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unlisted_user_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily user-ad clicks of users not on the blacklist."""
-    daily = ads.user_daily_clicks(_clicks(spark, base_dir)).persist()
+    daily = ads.user_daily_clicks(_clicks(spark, base_dir))
     return ads.unlisted_clicks(daily, ads.blacklist(daily))
 
 

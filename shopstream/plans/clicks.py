@@ -10,6 +10,12 @@ from shopstream.operators import joins, sequences, windows
 from shopstream.sources.tables import read_table
 
 ORDER_TS = ["ts_ms", "url"]
+# Per-user orders are numbered per hour of event time, so a busy user spreads over tasks.
+HOUR_MS = 3_600_000
+
+
+def hour_bucket(ts_ms: str = "ts_ms") -> F.Column:
+    return F.floor(F.col(ts_ms) / HOUR_MS)
 
 
 def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +227,7 @@ SELECT user_name, ts_ms, url, CAST(s // c AS BIGINT) AS avg_ts FROM w
 
 def moving_average_ts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click with the floored mean time of it and the user's three clicks before."""
-    return sequences.moving_average(_hits(spark, base_dir), "user_name", ORDER_TS, "ts_ms", 3, "avg_ts").select(
+    return sequences.moving_average(_hits(spark, base_dir), "user_name", ORDER_TS, "ts_ms", 3, "avg_ts", hour_bucket()).select(
         "user_name", "ts_ms", "url", "avg_ts"
     )
 
@@ -234,7 +240,7 @@ FROM page_hits
 
 def running_user_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click with the user's running click count up to it."""
-    return sequences.running_count(_hits(spark, base_dir), "user_name", ORDER_TS).select(
+    return sequences.running_count(_hits(spark, base_dir), "user_name", ORDER_TS, bucket=hour_bucket()).select(
         "user_name", "ts_ms", "url", "running_count"
     )
 
@@ -246,7 +252,7 @@ SELECT user_name, ts_ms, url, lead(url) OVER (PARTITION BY user_name ORDER BY ts
 
 def adjacent_page_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click with the same user's next clicked URL."""
-    return sequences.with_next(_hits(spark, base_dir), "user_name", ORDER_TS, "url", "next_url").select(
+    return sequences.with_next(_hits(spark, base_dir), "user_name", ORDER_TS, "url", "next_url", hour_bucket()).select(
         "user_name", "ts_ms", "url", "next_url"
     )
 
@@ -264,7 +270,7 @@ SELECT user_name, start_ts, [url, u1, u2] AS path FROM (
 
 def sliding_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run of three consecutive URLs a user clicked."""
-    return sequences.sliding_sequences(_hits(spark, base_dir), "user_name", ORDER_TS, "url", 3, "path").select(
+    return sequences.sliding_sequences(_hits(spark, base_dir), "user_name", ORDER_TS, "url", 3, "path", hour_bucket()).select(
         "user_name", F.col("ts_ms").alias("start_ts"), "path"
     )
 
@@ -280,7 +286,7 @@ SELECT user_name, position, CAST(s // 5 AS BIGINT) AS mean_ts FROM (
 
 def count_window_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fifth click of a user: the floored mean time of the user's last five clicks."""
-    return sequences.count_window(_hits(spark, base_dir), "user_name", ORDER_TS, "ts_ms", 5, 5)
+    return sequences.count_window(_hits(spark, base_dir), "user_name", ORDER_TS, "ts_ms", 5, 5, hour_bucket())
 
 
 def periodic_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,7 +512,9 @@ SELECT user_name, t0 AS first_ts, t1 AS second_ts, ts_ms AS third_ts FROM (
 def failed_login_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every third-or-later failure in an unbroken run of failed logins of a user."""
     logins = read_table(spark, base_dir, "login_events")
-    m = sequences.consecutive_matches(logins, "user_name", ["ts_ms", "ip_address"], F.col("event_type") == "fail", "ts_ms", 3)
+    m = sequences.consecutive_matches(
+        logins, "user_name", ["ts_ms", "ip_address"], F.col("event_type") == "fail", "ts_ms", 3, hour_bucket()
+    )
     return m.select("user_name", F.col("_t0").alias("first_ts"), F.col("_t1").alias("second_ts"), F.col("_t2").alias("third_ts"))
 
 
@@ -572,6 +580,7 @@ def behaviour_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     from shopstream.operators.actions import valid_actions
 
     actions = valid_actions(read_table(spark, base_dir, "user_actions")).withColumn("kind", action_kind())
+    # One account holds a large share of all actions: number its rows per day.
     return sequences.rule_matches(
-        actions, "user_id", ["ts", "session_id", "page_id", "kind"], "kind", "ts", BEHAVIOUR_RULES
+        actions, "user_id", ["ts", "session_id", "page_id", "kind"], "kind", "ts", BEHAVIOUR_RULES, F.to_date("ts")
     )
