@@ -44,13 +44,19 @@ def province_top(stats: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("date", "province", F.col("rank").cast("int").alias("rank"), "ad_id", "click_count")
 
 
-def click_trend(clicks: DataFrame, span_minutes: int = 60) -> DataFrame:
+def click_trend(clicks: DataFrame, span_minutes: int = 60, times: DataFrame | None = None) -> DataFrame:
     """Clicks per ad and minute over the ``span_minutes`` minutes that end with the minute of
-    the latest click.  The latest minute is a scalar subquery, not a join."""
+    the latest click.
+
+    The latest minute is a scalar subquery, not a join.  ``times`` may give any DataFrame
+    with the same ``event_time`` values (for example the clicks before de-duplication,
+    which have the same maximum and need no shuffle to find it).
+    """
     per_minute = clicks.groupBy(F.date_trunc("minute", "event_time").alias("minute"), "ad_id").agg(
         F.count("*").alias("click_count")
     )
-    last = per_minute.select(F.max("minute")).scalar()
+    source = clicks if times is None else times
+    last = source.select(F.date_trunc("minute", F.max("event_time"))).scalar()
     recent = per_minute.where(F.col("minute") >= last - F.expr(f"INTERVAL {span_minutes - 1} MINUTES"))
     return recent.select(
         F.date_format("minute", "yyyy-MM-dd").alias("date"),

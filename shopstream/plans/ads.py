@@ -112,7 +112,8 @@ def ad_province_top3(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ad_click_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per ad and minute over the last hour of event time."""
-    return ads.click_trend(_clicks(spark, base_dir), 60)
+    feed = _feed(spark, base_dir)
+    return ads.click_trend(ads.distinct_clicks(feed), 60, times=topic.parse_ad_clicks(feed))
 
 
 def offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
