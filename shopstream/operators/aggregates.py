@@ -88,3 +88,40 @@ def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
 
     words = F.explode(F.split(F.col(col), re.escape(sep))).alias("word")
     return df.select(words).where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("occurrences"))
+
+
+def group_collect(df: DataFrame, key: str | Column, col: str, out: str = "values") -> DataFrame:
+    """All values per key (or computed key), sorted, repeats kept."""
+    return df.groupBy(key).agg(F.array_sort(F.collect_list(col)).alias(out))
+
+
+def group_fold(df: DataFrame, keys, col: str, zero, buckets: int = 1, out: str = "folded") -> DataFrame:
+    """A two-level keyed sum with a seed: each of ``buckets`` explicit buckets per key adds
+    ``zero`` once, then the buckets are summed (the seed counts per bucket, not per task)."""
+    b = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    inner = df.groupBy(*_cols(keys), b.alias("_bucket")).agg((F.sum(col) + F.lit(zero)).alias("_part"))
+    return inner.groupBy(*_cols(keys)).agg(F.sum("_part").alias(out))
+
+
+def global_aggregate(df: DataFrame, col: str) -> DataFrame:
+    """Whole-table count, sum, minimum, maximum and mean of a column, as one row."""
+    return df.agg(
+        F.count("*").alias("rows"),
+        F.sum(col).alias("sum"),
+        F.min(col).alias("min"),
+        F.max(col).alias("max"),
+        F.avg(col).alias("mean"),
+    )
+
+
+def share_of_total(df: DataFrame, keys, places: int = 2, out: str = "share") -> DataFrame:
+    """Each group's fraction of all rows, rounded half-up; the total is a scalar subquery."""
+    from shopstream.operators.sessions import round_share
+
+    total = df.select(F.count("*")).scalar()
+    return df.groupBy(*_cols(keys)).agg(F.count("*").alias("rows")).withColumn(out, round_share(F.col("rows"), total, places))
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in a total order (planned as a partial top-k per task)."""
+    return df.orderBy(*order).limit(k)

@@ -217,3 +217,9 @@ def late_rows(df: DataFrame, size_ms: int = 10000, lateness_ms: int = 60000, **k
     """Rows too late for their window, with the window and the watermark they met."""
     tagged = classify_late(df, size_ms, lateness_ms, **kw).where(F.col("status") == "diverted")
     return tagged.withColumn("window_start", from_epoch_ms("_window_start_ms")).drop("_window_start_ms", "status")
+
+
+def with_event_time(df: DataFrame, ts_ms: str = "ts_ms", delay: str = "0 seconds", out: str = "event_time") -> DataFrame:
+    """Event time from epoch milliseconds, with a watermark of the latest time seen minus
+    ``delay`` (use 0 for ordered input)."""
+    return df.withColumn(out, from_epoch_ms(ts_ms)).withWatermark(out, delay)

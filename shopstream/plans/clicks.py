@@ -314,8 +314,13 @@ SELECT DISTINCT user_name, 'followup', recv_ms + 5000 FROM page_hits
 
 
 def processing_time_followup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each click, and one follow-up per user five seconds of arrival time after a click."""
-    return sequences.with_followups(_hits(spark, base_dir), "user_name", "recv_ms", 5000)
+    """Each click, and one follow-up per user five seconds of arrival time after a click;
+    the raw clicks are also written unchanged to a side output folder."""
+    from shopstream.workspace import job_folder
+
+    hits = _hits(spark, base_dir)
+    hits.write.mode("overwrite").parquet(f"{job_folder(spark, 'processing_time_followup')}/raw")
+    return sequences.with_followups(hits, "user_name", "recv_ms", 5000)
 
 
 KEYED_PROFILE_SQL = """

@@ -92,3 +92,54 @@ def from_cells(cells: DataFrame, schema: StructType, row_key: str) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small literal table (a lookup or parameter list) to join against."""
+    return spark.createDataFrame(rows, schema)
+
+
+def stream_lines(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """A stream of delimited text lines from a folder, trimmed and typed by a DDL schema."""
+    lines = spark.readStream.text(path)
+    opts = {"sep": sep, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    return lines.select(F.from_csv(F.col("value"), schema, opts).alias("r")).select("r.*")
+
+
+def stream_topic(spark: SparkSession, servers: str, topics: str, starting: str = "earliest", **options) -> DataFrame:
+    """Records of broker topics, from the earliest offsets or explicit per-partition JSON
+    offsets.  Needs Spark's Kafka connector on the class path."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting)
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        "topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
+
+
+def sink_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish ``key``/``value`` messages to a broker topic (needs the Kafka connector)."""
+    return (
+        stream.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
+def preview(stream: DataFrame, name: str, output_mode: str = "append"):
+    """Show a running query's output in an in-memory table named ``name``."""
+    return stream.writeStream.format("memory").queryName(name).outputMode(output_mode).start()
+
+
+def sql_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` (a table or a stream) as a view and run SQL over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
