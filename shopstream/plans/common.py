@@ -17,22 +17,16 @@ def report_path(spark: SparkSession, report: str) -> str:
 def write_report(df: DataFrame, report: str, run_id: str, columns: list[str] | None = None) -> DataFrame:
     """Store a report under its run id, replacing only that run, and scan it back.
 
-    The table is partitioned by ``run_id``; a rerun overwrites its own partition and leaves
-    other runs alone.  The returned DataFrame reads the stored rows, so callers get what was
-    written and the lineage of the report ends here.
+    Each run is the folder ``run_id=<id>`` of the report table, so the table reads as one
+    data set partitioned by run, and a rerun overwrites only its own folder.  The returned
+    DataFrame reads the stored rows, so callers get what was written and the lineage of
+    the report ends here.
     """
     spark = df.sparkSession
     path = report_path(spark, report)
-    cols = columns or [c for c in df.columns if c != "run_id"]
-    (
-        df.select(*[c for c in cols if c != "run_id"])
-        .withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
-    stored = spark.read.schema(df.select(*[c for c in cols if c != "run_id"]).schema.add("run_id", "string")).parquet(path)
-    stored = stored.where(F.col("run_id") == run_id)
-    out_cols = ["run_id"] + [c for c in cols if c != "run_id"]
-    return stored.select(*out_cols)
+    cols = [c for c in (columns or df.columns) if c != "run_id"]
+    body = df.select(*cols)
+    run_path = f"{path}/run_id={run_id}"
+    body.write.mode("overwrite").parquet(run_path)
+    stored = spark.read.schema(body.schema).parquet(run_path)
+    return stored.select(F.lit(run_id).alias("run_id"), *cols)
