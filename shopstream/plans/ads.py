@@ -50,7 +50,7 @@ AD_USER_DAILY_CLICKS_SQL = _PARSED_CTE + "SELECT * FROM daily"
 AD_BLACKLIST_SQL = _PARSED_CTE + "SELECT * FROM listed"
 UNLISTED_USER_CLICKS_SQL = _PARSED_CTE + "SELECT * FROM daily WHERE user_id NOT IN (SELECT user_id FROM listed)"
 AD_CITY_DAILY_STATS_SQL = _PARSED_CTE + "SELECT date, province, city, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL"
-AD_PROVINCE_TOP3_SQL = _PARSED_CTE + """
+AD_PROVINCE_TOP_THREE_SQL = _PARSED_CTE + """
 SELECT date, province, CAST(rank AS INTEGER) AS rank, ad_id, click_count FROM (
     SELECT date, province, ad_id, count(*) AS click_count,
            row_number() OVER (PARTITION BY date, province ORDER BY count(*) DESC, ad_id) AS rank

@@ -379,3 +379,30 @@ def hits_file_landing(spark: SparkSession, base_dir: str, max_files_per_trigger:
     """Clicks landed as text, CSV and Parquet files; returns the CSV files read back."""
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
     return click_jobs.land_hits(spark, hits, job_folder(spark, "hits_file_landing"), "csv")
+
+
+USER_ACTION_SKEW_SQL = """
+SELECT user_id, count(*) AS action_rows,
+       floor((200 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ())) / 100.0 AS share
+FROM user_actions GROUP BY user_id ORDER BY action_rows DESC, user_id LIMIT 20
+"""
+
+
+def user_action_skew(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` accounts with most action rows and their share of all rows (half-up, 2
+    places): a skew report that finds the keys a job must spread out."""
+    counts = aggregates.share_of_total(_actions(spark, base_dir), "user_id", 2, "share").withColumnRenamed("rows", "action_rows")
+    return aggregates.top_k(counts, [F.col("action_rows").desc(), F.col("user_id").asc()], n)
+
+
+PAGE_VIEW_SHARES_SQL = """
+SELECT page_id, count(*) AS views,
+       floor((200 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ())) / 100.0 AS share
+FROM user_actions WHERE try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY page_id
+"""
+
+
+def page_view_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid actions per page and each page's share of them (half-up, 2 places)."""
+    views = valid_actions(_actions(spark, base_dir)).select("page_id")
+    return aggregates.share_of_total(views, "page_id", 2, "share").withColumnRenamed("rows", "views")

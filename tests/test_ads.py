@@ -9,7 +9,7 @@ CASES = [
     (ads.ad_blacklist, ads.AD_BLACKLIST_SQL),
     (ads.unlisted_user_clicks, ads.UNLISTED_USER_CLICKS_SQL),
     (ads.ad_city_daily_stats, ads.AD_CITY_DAILY_STATS_SQL),
-    (ads.ad_province_top3, ads.AD_PROVINCE_TOP3_SQL),
+    (ads.ad_province_top3, ads.AD_PROVINCE_TOP_THREE_SQL),
     (ads.ad_click_trend, ads.AD_CLICK_TREND_SQL),
     (ads.offset_audit, ads.OFFSET_AUDIT_SQL),
     (ads.offset_audit_stream, ads.OFFSET_AUDIT_SQL),
