@@ -36,27 +36,51 @@ TREND = StructType().add("minute", "timestamp").add("ad_id", "long").add("click_
 
 class AdMonitorStores:
     def __init__(self, spark: SparkSession, folder: str):
-        self.daily = BatchStore(spark, f"{folder}/user_daily_clicks", DAILY)
+        self.daily = BatchStore(spark, f"{folder}/user_daily_clicks", DAILY, ["date"])
         self.listed = BatchStore(spark, f"{folder}/blacklist", LISTED)
-        self.city = BatchStore(spark, f"{folder}/city_daily_stats", CITY)
-        self.province_top = BatchStore(spark, f"{folder}/province_top3", PROVINCE_TOP)
+        self.city = BatchStore(spark, f"{folder}/city_daily_stats", CITY, ["date"])
+        self.province_top = BatchStore(spark, f"{folder}/province_top", PROVINCE_TOP, ["date"])
         self.trend = BatchStore(spark, f"{folder}/minute_trend", TREND)
 
-    def daily_totals(self, before: int | None = None) -> DataFrame:
-        return self.daily.totals(["date", "user_id", "ad_id"], "click_count", before)
+    def daily_totals(self, before: int | None = None, where=None) -> DataFrame:
+        return self.daily.totals(["date", "user_id", "ad_id"], "click_count", before, where)
 
     def blacklist(self, before: int | None = None) -> DataFrame:
         return self.listed.latest(["user_id"], before)
 
+    def city_totals(self) -> DataFrame:
+        return self.city.totals(["date", "province", "city", "ad_id"], "click_count")
+
+    def province_ranks(self) -> DataFrame:
+        """The newest top-three of every day and province."""
+        return self.province_top.groups(["date", "province"])
+
+    def minute_trend(self, span_minutes: int = 60) -> DataFrame:
+        """Clicks per ad and minute over the last ``span_minutes`` minutes stored."""
+        per_minute = self.trend.totals(["minute", "ad_id"], "click_count")
+        last = per_minute.select(F.max("minute")).scalar()
+        recent = per_minute.where(F.col("minute") >= last - F.expr(f"INTERVAL {span_minutes - 1} MINUTES"))
+        return recent.select(
+            F.date_format("minute", "yyyy-MM-dd").alias("date"),
+            F.date_format("minute", "HH").alias("hour"),
+            F.date_format("minute", "mm").alias("minute"),
+            "ad_id",
+            "click_count",
+        )
+
 
 def process_batch(stores: AdMonitorStores, clicks: DataFrame, batch_id: int, threshold: int) -> None:
     clicks = clicks.withColumn("date", F.date_format("event_time", "yyyy-MM-dd")).persist()
     try:
         listed = stores.blacklist(before=batch_id)
         kept = clicks.join(listed.select("user_id"), "user_id", "left_anti")
+        # The days this batch touched (a handful, bounded by the calendar): the stores are
+        # laid out by day, so the running totals below read only those days.
+        days = [r[0] for r in kept.select("date").distinct().collect()]
+        touched_days = F.col("date").isin(days)
         stores.daily.write(ads.user_daily_clicks(kept), batch_id)
         touched = kept.select("user_id").distinct()
-        totals = stores.daily_totals(before=batch_id + 1).join(touched, "user_id", "left_semi")
+        totals = stores.daily_totals(before=batch_id + 1, where=touched_days).join(touched, "user_id", "left_semi")
         newly = (
             ads.blacklist(totals, threshold)
             .join(listed.select("user_id"), "user_id", "left_anti")
@@ -65,7 +89,9 @@ def process_batch(stores: AdMonitorStores, clicks: DataFrame, batch_id: int, thr
         stores.listed.write(newly, batch_id)
         stores.city.write(ads.city_daily_stats(kept), batch_id)
         provinces = kept.select("date", "province").distinct()
-        city_totals = stores.city.totals(["date", "province", "city", "ad_id"], "click_count", before=batch_id + 1)
+        city_totals = stores.city.totals(
+            ["date", "province", "city", "ad_id"], "click_count", before=batch_id + 1, where=touched_days
+        )
         stores.province_top.write(
             ads.province_top(city_totals.join(provinces, ["date", "province"], "left_semi"), 3), batch_id
         )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -26,16 +26,23 @@ DELETED = "_deleted"
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    """``partition_by`` lays each batch out by those columns too, so readers that filter on
+    them (for example the days a batch touched) read only those folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def write(self, df: DataFrame, batch_id: int, deleted: bool = False) -> None:
         rows = df.select(*self.schema.fieldNames()).withColumn(DELETED, F.lit(deleted))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
-    def log(self, before: int | None = None) -> DataFrame:
+    def log(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """Every stored row with its batch id (and tombstone flag)."""
         full = StructType(
             list(self.schema.fields) + [StructField(DELETED, BooleanType()), StructField(BATCH, LongType())]
@@ -44,23 +51,24 @@ class BatchStore:
             rows = self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], full)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        rows = rows if before is None else rows.where(F.col(BATCH) < before)
+        return rows if where is None else rows.where(where)
 
-    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def latest(self, keys: Sequence[str], before: int | None = None, where: Column | None = None) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
         newest = F.max_by(F.struct(DELETED, *values), F.col(BATCH))
         return (
-            self.log(before)
+            self.log(before, where)
             .groupBy(*keys)
             .agg(newest.alias("_r"))
             .where(~F.col(f"_r.{DELETED}"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
         )
 
-    def totals(self, keys: Sequence[str], value: str, before: int | None = None) -> DataFrame:
-        return self.log(before).groupBy(*keys).agg(F.sum(value).alias(value))
+    def totals(self, keys: Sequence[str], value: str, before: int | None = None, where: Column | None = None) -> DataFrame:
+        return self.log(before, where).groupBy(*keys).agg(F.sum(value).alias(value))
 
-    def groups(self, group: Sequence[str], before: int | None = None) -> DataFrame:
-        rows = self.log(before)
+    def groups(self, group: Sequence[str], before: int | None = None, where: Column | None = None) -> DataFrame:
+        rows = self.log(before, where)
         newest = rows.withColumn("_newest", F.max(BATCH).over(Window.partitionBy(*group)))
         return newest.where(F.col(BATCH) == F.col("_newest")).select(*self.schema.fieldNames())

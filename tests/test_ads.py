@@ -30,6 +30,19 @@ def test_monitor_stream_matches_batch_counts(spark, sf_mid):
     assert_same(got, con, ads.AD_USER_DAILY_CLICKS_SQL)
 
 
+def test_monitor_stores_match_batch_reports(spark, sf_mid):
+    from shopstream.sources.tables import stream_table
+    from shopstream.streaming.ad_monitor import run_ad_monitor
+    from shopstream.workspace import job_folder
+
+    stores = run_ad_monitor(spark, stream_table(spark, sf_mid, "ad_click_feed"), job_folder(spark, "monitor_test"))
+    con = duck(sf_mid)
+    assert_same(stores.city_totals(), con, ads.AD_CITY_DAILY_STATS_SQL)
+    assert_same(stores.province_ranks(), con, ads.AD_PROVINCE_TOP_THREE_SQL)
+    assert_same(stores.minute_trend(60), con, ads.AD_CLICK_TREND_SQL)
+    assert_same(stores.blacklist().select("user_id", "first_date"), con, ads.AD_BLACKLIST_SQL)
+
+
 def test_clean_clicks_keeps_crossing_batch(spark):
     from pyspark.sql import functions as F
 
