@@ -151,7 +151,7 @@ def leaderboard(df: DataFrame, key: str, n: int = 2, count_name: str = "hit_coun
 
 
 def arrival_watermarks(
-    df: DataFrame, ts_ms: str = "ts_ms", arrival_ms: str = "recv_ms", delay_ms: int = 2000, bucket_ms: int = 60000
+    df: DataFrame, ts_ms: str = "ts_ms", arrival_ms: str = "recv_ms", delay_ms: int = 2000, bucket_ms: int = 10000
 ) -> DataFrame:
     """Add ``watermark_ms``: before each row arrives, the largest event time among rows that
     arrived strictly earlier, minus ``delay_ms`` (null for the first arrivals).
@@ -182,7 +182,7 @@ def classify_late(
     ts_ms: str = "ts_ms",
     delay_ms: int = 2000,
     arrival_ms: str = "recv_ms",
-    bucket_ms: int = 60000,
+    bucket_ms: int = 10000,
 ) -> DataFrame:
     """Tag each row with its window and ``status``: ``on_time``, ``late`` (its window had
     closed, but within the allowed lateness, so it corrects the count) or ``diverted``."""
