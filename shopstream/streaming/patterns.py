@@ -138,3 +138,89 @@ def pay_timeout_stream(events: DataFrame, limit_ms: int = 900_000, delay: str =
         relevant, ["user_name", "order_id"], "ts_ms", ["event_type"], 1,
         "user_name string, order_id string, create_ts bigint, pay_ts bigint, result string", step, delay,
     )
+
+
+def running_count_stream(hits: DataFrame, key: str = "user_name", delay: str = "10 seconds") -> DataFrame:
+    """Each click with the user's running click count, in event time (ties by URL)."""
+
+    def step(carry: dict, rows: list[tuple], wm: int):
+        n = carry.get("n", 0)
+        out = []
+        for ts, url in rows:
+            n += 1
+            out.append((ts, url, n))
+        return ({"n": n} if n else {}), out, None
+
+    return ordered_scan(
+        hits.select(key, "ts_ms", "url"), [key], "ts_ms", ["url"], 1,
+        f"{key} string, ts_ms bigint, url string, running_count bigint", step, delay,
+    )
+
+
+def moving_average_stream(hits: DataFrame, key: str = "user_name", preceding: int = 3, delay: str = "10 seconds") -> DataFrame:
+    """Each click with the floored mean time of it and up to ``preceding`` clicks before."""
+
+    def step(carry: dict, rows: list[tuple], wm: int):
+        last = carry.get("last", [])
+        out = []
+        for ts, url in rows:
+            window = last + [ts]
+            out.append((ts, url, sum(window) // len(window)))
+            last = window[-preceding:] if preceding else []
+        return ({"last": last} if last else {}), out, None
+
+    return ordered_scan(
+        hits.select(key, "ts_ms", "url"), [key], "ts_ms", ["url"], 1,
+        f"{key} string, ts_ms bigint, url string, avg_ts bigint", step, delay,
+    )
+
+
+def count_window_stream(hits: DataFrame, key: str = "user_name", size: int = 5, slide: int = 5, delay: str = "10 seconds") -> DataFrame:
+    """At every ``slide``-th click of a user, the floored mean time of the last ``size``."""
+
+    def step(carry: dict, rows: list[tuple], wm: int):
+        pos, last = carry.get("pos", 0), carry.get("last", [])
+        out = []
+        for ts, _url in rows:
+            pos += 1
+            last = (last + [ts])[-size:]
+            if pos % slide == 0 and pos >= size:
+                out.append((pos, sum(last) // size))
+        return ({"pos": pos, "last": last} if pos else {}), out, None
+
+    return ordered_scan(
+        hits.select(key, "ts_ms", "url"), [key], "ts_ms", ["url"], 1,
+        f"{key} string, position bigint, mean_ts bigint", step, delay,
+    )
+
+
+def periodic_count_stream(hits: DataFrame, key: str = "user_name", period_ms: int = 10_000, delay: str = "10 seconds") -> DataFrame:
+    """Per user, a click opens a period ``[t, t + period]``; the period's count is emitted
+    as soon as the watermark passes its end (an event-time timer), and the count resets."""
+
+    def step(carry: dict, rows: list[tuple], wm: int):
+        start, n = carry.get("start"), carry.get("n", 0)
+        out = []
+        for (ts,) in rows:
+            if start is not None and ts <= start + period_ms:
+                n += 1
+                continue
+            if start is not None:
+                out.append((start, start + period_ms, n))
+            start, n = ts, 1
+        if start is not None and start + period_ms <= wm:
+            out.append((start, start + period_ms, n))
+            start, n = None, 0
+        wake = start + period_ms if start is not None else None
+        return ({"start": start, "n": n} if start is not None else {}), out, wake
+
+    periods = ordered_scan(
+        hits.select(key, "ts_ms"), [key], "ts_ms", [], 0,
+        f"{key} string, start_ms bigint, end_ms bigint, hit_count bigint", step, delay,
+    )
+    return periods.select(
+        key,
+        F.timestamp_millis("start_ms").alias("period_start"),
+        F.timestamp_millis("end_ms").alias("period_end"),
+        "hit_count",
+    )

@@ -56,3 +56,44 @@ def test_pay_timeout_stream_equals_batch(spark, sf_mid):
     events = spark.read.parquet(src)
     want = sequences.followed_within(events, ["user_name", "order_id"], "event_type", "ts_ms", "create", "pay", 900_000)
     assert rows(got) == rows(want) and rows(got)
+
+
+HIT_SENTINEL = {"user_name": "~end", "url": "/end", "ts_ms": 4_000_000_000_000, "recv_ms": 4_000_000_000_000}
+
+
+def hits_stream(spark, sf_mid):
+    src = f"{sf_mid}/page_hits.parquet"
+    folder, _ = time_sliced_files(src, 4, HIT_SENTINEL)
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    return stream, spark.read.parquet(src)
+
+
+def without_sentinel(df):
+    return df.where(F.col("user_name") != "~end")
+
+
+def test_sequence_streams_equal_batch(spark, sf_mid):
+    from shopstream.streaming import patterns
+
+    stream, hits = hits_stream(spark, sf_mid)
+    order = ["ts_ms", "url"]
+    got = without_sentinel(collect_stream(spark, patterns.running_count_stream(stream)))
+    want = sequences.running_count(hits, "user_name", order).select("user_name", "ts_ms", "url", "running_count")
+    assert rows(got) == rows(want)
+    stream, hits = hits_stream(spark, sf_mid)
+    got = without_sentinel(collect_stream(spark, patterns.moving_average_stream(stream)))
+    want = sequences.moving_average(hits, "user_name", order, "ts_ms", 3, "avg_ts").select("user_name", "ts_ms", "url", "avg_ts")
+    assert rows(got) == rows(want)
+    stream, hits = hits_stream(spark, sf_mid)
+    got = without_sentinel(collect_stream(spark, patterns.count_window_stream(stream)))
+    want = sequences.count_window(hits, "user_name", order, "ts_ms", 5, 5)
+    assert rows(got) == rows(want)
+
+
+def test_periodic_count_stream_equals_batch(spark, sf_mid):
+    from shopstream.streaming import patterns
+
+    stream, hits = hits_stream(spark, sf_mid)
+    got = without_sentinel(collect_stream(spark, patterns.periodic_count_stream(stream, period_ms=10_000)))
+    want = sequences.periodic_count(hits, "user_name", "ts_ms", 10_000)
+    assert rows(got) == rows(want) and rows(got)
