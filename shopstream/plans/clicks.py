@@ -159,6 +159,16 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.leaderboard(_hits(spark, base_dir), "user_name", 2)
 
 
+def leaderboard_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The two most active users, kept current over the click stream in a stored board."""
+    from shopstream.sources.tables import stream_table
+    from shopstream.streaming.clicks import leaderboard_stream
+    from shopstream.workspace import job_folder
+
+    hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
+    return leaderboard_stream(spark, hits, job_folder(spark, "leaderboard"), 2)
+
+
 _WATERMARK_CTE = """
 WITH wm AS (
     SELECT h.*, max(ts_ms) OVER (ORDER BY recv_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS watermark_ms,
@@ -200,6 +210,16 @@ def running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _hits(spark, base_dir).groupBy("url").agg(F.count("*").alias("view_count"))
 
 
+def running_counts_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Total views per URL kept by a streaming query across batches and restarts."""
+    from shopstream.sources.tables import stream_table
+    from shopstream.streaming.clicks import running_url_counts
+    from shopstream.workspace import job_folder
+
+    hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
+    return running_url_counts(spark, hits, job_folder(spark, "running_counts"))
+
+
 ARRIVAL_WINDOW_COUNT_SQL = """
 SELECT epoch_ms(s) AS window_start, epoch_ms(s + 6000) AS window_end, url, count(*) AS view_count
 FROM (SELECT url, unnest([recv_ms - recv_ms % 3000, recv_ms - recv_ms % 3000 - 3000]) AS s FROM page_hits)

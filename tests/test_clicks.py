@@ -13,6 +13,8 @@ CASES = [
     (clicks.window_pv_per_uv, clicks.WINDOW_PV_PER_UV_SQL),
     (clicks.window_top_users, clicks.WINDOW_TOP_USERS_SQL),
     (clicks.leaderboard, clicks.LEADERBOARD_SQL),
+    (clicks.leaderboard_job, clicks.LEADERBOARD_SQL),
+    (clicks.running_counts_job, clicks.RUNNING_COUNTS_SQL),
     (clicks.late_window_counts, clicks.LATE_WINDOW_COUNTS_SQL),
     (clicks.late_rows, clicks.LATE_ROWS_SQL),
     (clicks.running_counts, clicks.RUNNING_COUNTS_SQL),

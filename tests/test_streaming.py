@@ -140,3 +140,19 @@ def test_ad_monitor_feedback_matches_batch_form(spark, sf_mid):
     assert rows(got) == rows(want)
     listed = stores.blacklist().count()
     assert listed > 0
+
+
+def test_leaderboard_and_counts_over_batches(spark, sf_mid):
+    src = f"{sf_mid}/page_hits.parquet"
+    schema = spark.read.parquet(src).schema
+    folder, paths = split_table(src, 3, shuffle_seed=4)
+    release = hold_back(paths[-1])
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    clicks.leaderboard_stream(spark, stream_of(spark, folder, schema), f"{out}/board", 2)
+    clicks.running_url_counts(spark, stream_of(spark, folder, schema), f"{out}/counts")
+    release()
+    board = clicks.leaderboard_stream(spark, stream_of(spark, folder, schema), f"{out}/board", 2)
+    counts = clicks.running_url_counts(spark, stream_of(spark, folder, schema), f"{out}/counts")
+    hits = spark.read.parquet(src)
+    assert rows(board) == rows(windows.leaderboard(hits, "user_name", 2))
+    assert rows(counts) == rows(hits.groupBy("url").agg(F.count("*").alias("view_count")))
