@@ -45,3 +45,25 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job; a fresh one when no run id is given."""
     run = run_id or uuid.uuid4().hex
     return f"{shared_root(spark)}/{job}/{run}"
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions aim at ``partition_bytes`` each (at least three waves of tasks), file
+    splits match that size, and adaptive execution may merge small partitions, split skewed
+    join partitions and switch joins to broadcast once it has measured a side.  Pass the
+    result to ``SparkSession.builder.config(map=...)``.
+    """
+    shuffle = max(total_cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

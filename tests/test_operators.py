@@ -134,3 +134,13 @@ def test_text_sources(spark, tmp_path):
     j.write_text('{"username": "a", "age": 20}\n{"username": "b", "age": 30}\n')
     assert files.scan_json(spark, str(j)).count() == 2
     assert files.inline_table(spark, [(1, "x")], "id int, name string").count() == 1
+
+
+def test_cluster_settings_scale_with_input():
+    from shopstream.workspace import cluster_settings
+
+    small = cluster_settings(1 << 30, 8)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
