@@ -213,62 +213,98 @@ def rule_matches(
     return paired.where((F.col("first_kind") == F.col("_r1")) & (F.col("second_kind") == F.col("_r2"))).drop("_r1", "_r2")
 
 
-def _period_scan(key: str, ts: str, period_ms: int):
-    """Greedy periods over rows sorted by (key, ts), carried across Arrow batches.
+def _period_scan(group: list[str], ts: str, period_ms: int):
+    """Greedy periods over rows sorted by (group..., ts), carried across Arrow batches.
 
     The Python loop runs once per emitted period; rows inside a period are skipped with a
-    binary search.
+    binary search.  The first group column is the key that is output.
     """
+    key = group[0]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # (key, start, count)
+        carry = None  # (group values, start, count)
         for pdf in batches:
             out_k, out_s, out_n = [], [], []
-            keys = pdf[key].to_numpy()
-            times = pdf[ts].to_numpy(dtype=np.int64)
-            if len(keys) == 0:
+            if len(pdf) == 0:
                 continue
-            change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            bounds = np.concatenate(([0], change, [len(keys)]))
+            cols = [pdf[g].to_numpy() for g in group]
+            times = pdf[ts].to_numpy(dtype=np.int64)
+            change = np.zeros(len(pdf) - 1, dtype=bool)
+            for c in cols:
+                change |= c[1:] != c[:-1]
+            bounds = np.concatenate(([0], np.flatnonzero(change) + 1, [len(pdf)]))
             for lo, hi in zip(bounds[:-1], bounds[1:]):
-                k, t = keys[lo], times[lo:hi]
+                g, t = tuple(c[lo] for c in cols), times[lo:hi]
                 i = 0
-                if carry is not None and carry[0] == k:
+                if carry is not None and carry[0] == g:
                     j = int(np.searchsorted(t, carry[1] + period_ms, side="right"))
                     if j == len(t):
-                        carry = (k, carry[1], carry[2] + j)
+                        carry = (g, carry[1], carry[2] + j)
                         continue
-                    out_k.append(k), out_s.append(carry[1]), out_n.append(carry[2] + j)
+                    out_k.append(g[0]), out_s.append(carry[1]), out_n.append(carry[2] + j)
                     carry, i = None, j
                 elif carry is not None:
-                    out_k.append(carry[0]), out_s.append(carry[1]), out_n.append(carry[2])
+                    out_k.append(carry[0][0]), out_s.append(carry[1]), out_n.append(carry[2])
                     carry = None
                 while i < len(t):
-                    s = int(t[i])
-                    j = int(np.searchsorted(t, s + period_ms, side="right"))
+                    start = int(t[i])
+                    j = int(np.searchsorted(t, start + period_ms, side="right"))
                     if j == len(t):
-                        carry = (k, s, j - i)
+                        carry = (g, start, j - i)
                         break
-                    out_k.append(k), out_s.append(s), out_n.append(j - i)
+                    out_k.append(g[0]), out_s.append(start), out_n.append(j - i)
                     i = j
             if out_k:
                 yield pd.DataFrame({key: out_k, "_start": np.array(out_s, dtype=np.int64), "hit_count": np.array(out_n, dtype=np.int64)})
         if carry is not None:
-            yield pd.DataFrame({key: [carry[0]], "_start": np.array([carry[1]], dtype=np.int64), "hit_count": np.array([carry[2]], dtype=np.int64)})
+            yield pd.DataFrame({key: [carry[0][0]], "_start": np.array([carry[1]], dtype=np.int64), "hit_count": np.array([carry[2]], dtype=np.int64)})
 
     return scan
 
 
-def periodic_count(df: DataFrame, key: str, ts: str = "ts_ms", period_ms: int = 10000) -> DataFrame:
+def _gap_segments(rows: DataFrame, key: str, ts: str, period_ms: int, bucket_ms: int) -> DataFrame:
+    """Tag each row with ``_seg``, the time of the first row after the key's last gap longer
+    than the period.  Such a row always opens a new period, so segments can be scanned
+    independently; positions, neighbours and running maxima are all computed per (key,
+    bucket), so a busy key is spread over tasks."""
+    b = F.floor(F.col(ts) / bucket_ms)
+    near = with_neighbours(with_positions(rows, [key], [ts], b), [key], [ts], [-1])
+    prev = F.col(f"{ts}__-1")
+    flagged = near.withColumn("_b", b).withColumn(
+        "_open", F.when(prev.isNull() | (F.col(ts) - prev > period_ms), F.col(ts))
+    )
+    within = F.max("_open").over(
+        Window.partitionBy(key, "_b").orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    per_bucket = flagged.groupBy(key, "_b").agg(F.max("_open").alias("_bmax"))
+    carry = per_bucket.select(
+        key,
+        "_b",
+        F.max("_bmax").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    tagged = flagged.withColumn("_within", within).join(carry, [key, "_b"])
+    return tagged.select(key, ts, F.greatest("_within", "_carry").alias("_seg"))
+
+
+def periodic_count(
+    df: DataFrame, key: str, ts: str = "ts_ms", period_ms: int = 10000, bucket_ms: int | None = None
+) -> DataFrame:
     """Per key, the first row opens a period ``[t, t + period]`` (end included); the first row
     after it opens the next.  One row per period with its row count.
 
-    The data is hash-partitioned by key and sorted within partitions, then scanned in Arrow
-    batches; a key's rows are never gathered into one batch.
+    The data is hash-partitioned and sorted within partitions, then scanned in Arrow
+    batches; a key's rows are never gathered into one batch.  With ``bucket_ms`` each key
+    is first cut at gaps longer than the period (where a new period must start), and the
+    pieces are partitioned separately, so a busy key with idle spells spreads over tasks.
     """
     key_type = df.schema[key].dataType.simpleString()
-    sorted_rows = df.select(key, ts).where(F.col(key).isNotNull()).repartition(key).sortWithinPartitions(key, ts)
-    periods = sorted_rows.mapInPandas(_period_scan(key, ts, period_ms), f"{key} {key_type}, _start bigint, hit_count bigint")
+    rows = df.select(key, ts).where(F.col(key).isNotNull())
+    group = [key]
+    if bucket_ms:
+        rows = _gap_segments(rows, key, ts, period_ms, bucket_ms)
+        group = [key, "_seg"]
+    sorted_rows = rows.repartition(*group).sortWithinPartitions(*group, ts)
+    periods = sorted_rows.mapInPandas(_period_scan(group, ts, period_ms), f"{key} {key_type}, _start bigint, hit_count bigint")
     return periods.select(
         key,
         from_epoch_ms("_start").alias("period_start"),

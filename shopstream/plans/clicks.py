@@ -311,7 +311,7 @@ def count_window_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def periodic_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, clicks in successive 10-second periods, each opened by a click."""
-    return sequences.periodic_count(_hits(spark, base_dir), "user_name", "ts_ms", 10000)
+    return sequences.periodic_count(_hits(spark, base_dir), "user_name", "ts_ms", 10000, HOUR_MS)
 
 
 EVENT_TIME_FOLLOWUP_SQL = """

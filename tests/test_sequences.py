@@ -105,8 +105,10 @@ def brute_periods(rows, period):
     return sorted(out)
 
 
-def test_periodic_count_matches_brute_force(spark, hits):
+@pytest.mark.parametrize("bucket_ms", [None, 3_600_000])
+@pytest.mark.parametrize("period", [10_000_000, 600, 5_000_000])
+def test_periodic_count_matches_brute_force(spark, hits, bucket_ms, period):
     rows = [(r.user_name, r.ts_ms) for r in hits.where(F.col("user_name").isNotNull()).collect()]
-    got = sequences.periodic_count(hits.repartition(5), "user_name", "ts_ms", 10_000_000)
-    got = sorted((r.user_name, int(r.period_start.timestamp() * 1000), r.hit_count) for r in got.collect())
-    assert got == brute_periods(rows, 10_000_000)
+    got = sequences.periodic_count(hits.repartition(5), "user_name", "ts_ms", period, bucket_ms)
+    got = sorted((r.user_name, round(r.period_start.timestamp() * 1000), r.hit_count) for r in got.collect())
+    assert got == brute_periods(rows, period)
