@@ -224,3 +224,37 @@ def periodic_count_stream(hits: DataFrame, key: str = "user_name", period_ms: in
         F.timestamp_millis("end_ms").alias("period_end"),
         "hit_count",
     )
+
+
+def rule_matches_stream(
+    actions: DataFrame, rules: list[tuple[int, str, str]], key: str = "user_id", delay: str = "10 seconds"
+) -> DataFrame:
+    """Pairs of consecutive actions of a user equal to the behaviour rule in force at the
+    second action.  ``actions`` has ``ts_ms``, ``session_id``, ``page_id`` and ``kind``;
+    ``rules`` are ``(valid_from_ms, first_kind, second_kind)``."""
+    ordered_rules = sorted(rules)
+
+    def rule_at(ts: int):
+        current = None
+        for valid_from, a, b in ordered_rules:
+            if ts >= valid_from:
+                current = (a, b)
+        return current
+
+    def step(carry: dict, rows: list[tuple], wm: int):
+        prev = carry.get("prev")
+        out = []
+        for ts, _session, _page, kind in rows:
+            rule = rule_at(ts)
+            if prev is not None and rule is not None and (prev[0], kind) == rule:
+                out.append((prev[0], kind, prev[1], ts))
+            prev = [kind, ts]
+        return ({"prev": prev} if prev else {}), out, None
+
+    return ordered_scan(
+        actions.select(key, "ts_ms", "session_id", "page_id", "kind"), [key], "ts_ms", ["session_id", "page_id", "kind"], 3,
+        f"{key} bigint, first_kind string, second_kind string, first_ms bigint, second_ms bigint", step, delay,
+    ).select(
+        key, "first_kind", "second_kind",
+        F.timestamp_millis("first_ms").alias("first_time"), F.timestamp_millis("second_ms").alias("second_time"),
+    )

@@ -97,3 +97,21 @@ def test_periodic_count_stream_equals_batch(spark, sf_mid):
     got = without_sentinel(collect_stream(spark, patterns.periodic_count_stream(stream, period_ms=10_000)))
     want = sequences.periodic_count(hits, "user_name", "ts_ms", 10_000)
     assert rows(got) == rows(want) and rows(got)
+
+
+def test_rule_matches_stream_equals_batch(spark, sf_mid):
+    from shopstream.operators.actions import valid_actions
+    from shopstream.plans import clicks
+    from shopstream.streaming import patterns
+
+    actions = valid_actions(spark.read.parquet(f"{sf_mid}/user_actions.parquet")).withColumn("kind", clicks.action_kind())
+    typed = actions.select("user_id", F.unix_millis("ts").alias("ts_ms"), "session_id", "page_id", "kind")
+    src = tempfile.mkdtemp(prefix="actions-typed-")
+    typed.write.mode("overwrite").parquet(f"{src}/t")
+    sentinel = {"user_id": -1, "ts_ms": 4_000_000_000_000, "session_id": "~", "page_id": 0, "kind": "pay"}
+    folder, schema = time_sliced_files(f"{src}/t", 4, sentinel)
+    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    rules = [(int(spark.sql(f"SELECT unix_millis(TIMESTAMP '{v}')").first()[0]), a, b) for v, a, b in clicks.BEHAVIOUR_RULES]
+    got = collect_stream(spark, patterns.rule_matches_stream(stream, rules)).where("user_id <> -1")
+    want = sequences.rule_matches(actions, "user_id", ["ts", "session_id", "page_id", "kind"], "kind", "ts", clicks.BEHAVIOUR_RULES)
+    assert rows(got) == rows(want) and rows(got)
