@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -115,3 +116,15 @@ def test_rule_matches_stream_equals_batch(spark, sf_mid):
     got = collect_stream(spark, patterns.rule_matches_stream(stream, rules)).where("user_id <> -1")
     want = sequences.rule_matches(actions, "user_id", ["ts", "session_id", "page_id", "kind"], "kind", "ts", clicks.BEHAVIOUR_RULES)
     assert rows(got) == rows(want) and rows(got)
+
+
+@pytest.mark.parametrize("slide", [None, "3 seconds"])
+def test_window_distinct_stream_equals_batch(spark, sf_mid, slide):
+    from shopstream.operators import windows
+    from shopstream.streaming import clicks
+
+    stream, hits = hits_stream(spark, sf_mid)
+    got = collect_stream(spark, clicks.window_distinct_stream(stream, "user_name", "10 seconds", slide, "10 seconds"))
+    want = windows.window_distinct(hits, "user_name", "10 seconds", slide)
+    end = F.lit("2096-01-01").cast("timestamp")
+    assert rows(got.where(F.col("window_start") < end)) == rows(want) and rows(want)
