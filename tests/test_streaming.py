@@ -156,3 +156,21 @@ def test_leaderboard_and_counts_over_batches(spark, sf_mid):
     hits = spark.read.parquet(src)
     assert rows(board) == rows(windows.leaderboard(hits, "user_name", 2))
     assert rows(counts) == rows(hits.groupBy("url").agg(F.count("*").alias("view_count")))
+
+
+def test_run_every_rolls_files_by_interval(spark, sf_mid):
+    from shopstream.streaming.runner import run_every
+
+    src = f"{sf_mid}/page_hits.parquet"
+    schema = spark.read.parquet(src).schema
+    folder, _ = split_table(src, 2)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    query = run_every(stream_of(spark, folder, schema).select("user_name", "url", "ts_ms"), f"{out}/_checkpoint", "1 second",
+                      sink={"format": "parquet", "path": f"{out}/files", "options": {"maxRecordsPerFile": 1000}})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    landed = spark.read.parquet(f"{out}/files")
+    want = spark.read.parquet(src).select("user_name", "url", "ts_ms")
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
