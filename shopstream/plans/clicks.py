@@ -359,6 +359,16 @@ def keyed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile(_hits(spark, base_dir), "user_name")
 
 
+def keyed_profile_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Per-user profiles kept in streaming state across batches and restarts, read back."""
+    from shopstream.sources.tables import stream_table
+    from shopstream.streaming.clicks import keyed_profiles
+    from shopstream.workspace import job_folder
+
+    hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
+    return keyed_profiles(spark, hits, job_folder(spark, "keyed_profile"))
+
+
 LATEST_HIT_BY_USER_SQL = """
 SELECT user_name, arg_max(url, (ts_ms, url)) AS url, max(ts_ms) AS ts_ms FROM page_hits GROUP BY user_name
 """

@@ -27,6 +27,7 @@ CASES = [
     (clicks.event_time_followup, clicks.EVENT_TIME_FOLLOWUP_SQL),
     (clicks.processing_time_followup, clicks.PROCESSING_TIME_FOLLOWUP_SQL),
     (clicks.keyed_profile, clicks.KEYED_PROFILE_SQL),
+    (clicks.keyed_profile_job, clicks.KEYED_PROFILE_SQL),
     (clicks.latest_hit_by_user, clicks.LATEST_HIT_BY_USER_SQL),
     (clicks.weighted_mean_ts, clicks.WEIGHTED_MEAN_TS_SQL),
     (clicks.user_url_lists, clicks.USER_URL_LISTS_SQL),

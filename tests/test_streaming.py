@@ -174,3 +174,18 @@ def test_run_every_rolls_files_by_interval(spark, sf_mid):
     landed = spark.read.parquet(f"{out}/files")
     want = spark.read.parquet(src).select("user_name", "url", "ts_ms")
     assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
+
+
+def test_keyed_profiles_over_batches_and_restart(spark, sf_mid):
+    from shopstream.operators.aggregates import keyed_profile
+
+    src = f"{sf_mid}/page_hits.parquet"
+    schema = spark.read.parquet(src).schema
+    folder, paths = split_table(src, 3, shuffle_seed=5)
+    release = hold_back(paths[-1])
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    clicks.keyed_profiles(spark, stream_of(spark, folder, schema), out)
+    release()
+    got = clicks.keyed_profiles(spark, stream_of(spark, folder, schema), out)
+    want = keyed_profile(spark.read.parquet(src), "user_name")
+    assert rows(got) == rows(want.select(*got.columns))
