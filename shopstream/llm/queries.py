@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, fingerprints, mixing, sharding, token_counts, toxicity
+from shopstream.llm import decontamination, fingerprints, language_model, mixing, sharding, token_counts, toxicity
 from shopstream.llm.tables import whole_text
 from shopstream.sources.tables import read_table
 
@@ -72,3 +72,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, with the likeness to both neighbours."""
     return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    seventh = F.crc32(F.col("doc_id").cast("string")) % 7
+    return language_model.score_texts(read_table(spark, base_dir, "documents"), trained=seventh != 2)
