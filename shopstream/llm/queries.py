@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, fingerprints, language_model, mixing, sharding, token_counts, toxicity
+from shopstream.llm import decontamination, fingerprints, language_model, mixing, near_dedup, sharding, token_counts, toxicity
 from shopstream.llm.tables import whole_text
 from shopstream.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     seventh = F.crc32(F.col("doc_id").cast("string")) % 7
     return language_model.score_texts(read_table(spark, base_dir, "documents"), trained=seventh != 2)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 in 100."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return near_dedup.find_duplicates(documents, shingle_words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
