@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, fingerprints, language_model, mixing, near_dedup, sharding, token_counts, toxicity
+from shopstream.llm import decontamination, fingerprints, language_model, mixing, near_dedup, pseudonyms, sharding, token_counts, toxicity
 from shopstream.llm.tables import whole_text
 from shopstream.sources.tables import read_table
 
@@ -84,3 +84,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 in 100."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return near_dedup.find_duplicates(documents, shingle_words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format.
+
+    The key is the session setting ``spark.shopstream.pseudonymKey``; set it for data that
+    leaves the house.
+    """
+    key = spark.conf.get("spark.shopstream.pseudonymKey", "shopstream")
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
