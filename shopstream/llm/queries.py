@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, fingerprints, language_model, mixing, near_dedup, pseudonyms, sharding, token_counts, toxicity
+from shopstream.llm import decontamination, fingerprints, language_model, line_dedup, mixing, near_dedup, pseudonyms, sharding, token_counts, toxicity
 from shopstream.llm.tables import whole_text
 from shopstream.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.shopstream.pseudonymKey", "shopstream")
     return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has in the same or nearly the same words."""
+    return line_dedup.drop_similar_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"), percent=80)
