@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
@@ -59,6 +59,10 @@ def signer(size: int, percent: int):
     return signed
 
 
+def parts(signed: str) -> list[Column]:
+    return [F.col(signed)["n_shingles"].alias("n_shingles"), F.col(signed)["node"].alias("~node"), F.col(signed)["bands"].alias("~bands")]
+
+
 def find_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id``, ``kept`` and ``copy`` to every row.
 
@@ -74,20 +78,22 @@ def find_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80, id
     """
     release_shuffles(df.sparkSession)
     added = ["n_shingles", "component_id", "kept", "copy"]
-    rows = df.drop(*added).select(F.struct("*").alias("row"), F.col(identity).alias("identity"))
-    body = whole_text(f"row.{text}")
-    signed = stored(rows.withColumn("signed", signer(shingle_words, percent)(body)).select("row", "identity", "signed.*"), "signatures")
-    filled = signed.where("n_shingles > 0")
-    groups = stored(candidate_groups(filled.dropDuplicates(["node"]).select("node", "bands")), "candidates")
-    members = filled.join(groups, "node").select("group", "node", body.alias("body")).dropDuplicates(["node"])
+    # plain columns, so that a join which needs no text moves none
+    rows = df.drop(*added).withColumn("~signed", signer(shingle_words, percent)(whole_text(text)))
+    signed = stored(rows.select(*[c for c in rows.columns if c != "~signed"], *parts("~signed")), "signatures")
+    filled = signed.where("n_shingles > 0").select(
+        F.col("~node").alias("node"), F.col("~bands").alias("bands"), F.col(identity).alias("identity"), whole_text(text).alias("body")
+    )
+    groups = stored(candidate_groups(filled.select("node", "bands").dropDuplicates(["node"])), "candidates")
+    members = filled.join(groups, "node").select("group", "node", "body").dropDuplicates(["node"])
     found = confirmed_components(members, shingle_hashes(shingle_words), percent)
     smallest = filled.groupBy("node").agg(F.min("identity").alias("identity")).join(found, "node", "left")
     smallest = stored(smallest.withColumn("component", F.coalesce("component", "node")), "smallest")
-    heads = smallest.groupBy("component").agg(F.min("identity").alias("head"))
-    heads = smallest.join(heads, "component").select("node", "head")
-    component = F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(F.col("identity"))
-    result = signed.drop("bands").join(heads, "node", "left").withColumn("component_id", component)
-    result = result.withColumn("kept", F.col("identity").eqNullSafe(F.col("component_id")))
-    # only rows with the same id and node share a window, and all others of a group are not kept
-    same = Window.partitionBy("identity", "node", F.when(F.col("kept"), 0).otherwise(F.xxhash64("row"))).orderBy(F.lit(0))
-    return result.withColumn("copy", F.row_number().over(same) - 1).select("row.*", *added)
+    heads = smallest.groupBy("component").agg(F.min("identity").alias("~head"))
+    heads = smallest.join(heads, "component").select(F.col("node").alias("~node"), "~head")
+    component = F.when(F.col("n_shingles") > 0, F.col("~head")).otherwise(F.col(identity))
+    result = signed.drop("~bands").join(heads, "~node", "left").withColumn("component_id", component)
+    result = result.withColumn("kept", F.col(identity).eqNullSafe(F.col("component_id")))
+    # kept rows share a window only with rows of the same id and shingles; the others' numbers mean nothing
+    same = Window.partitionBy(identity, "~node", "kept").orderBy(F.lit(0))
+    return result.withColumn("copy", F.row_number().over(same) - 1).drop("~node", "~head")
