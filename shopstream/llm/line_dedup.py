@@ -16,7 +16,12 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def character_shingles(line: str) -> np.ndarray:
-    """Sorted distinct hashes of the line's runs of eight characters; a shorter line is one shingle.
+    """Sorted distinct hashes of the line's runs of eight characters; a shorter line is one shingle."""
+    return np.unique(character_runs(line))
+
+
+def character_runs(line: str) -> np.ndarray:
+    """Hashes of the line's runs of eight characters.
 
     Hashes of one character are joined to hashes of two, four and eight.
     """
@@ -28,7 +33,7 @@ def character_shingles(line: str) -> np.ndarray:
         hashes ^= hashes >> np.uint64(32)
         hashes *= MIX
         width *= 2
-    return np.unique(hashes)
+    return hashes
 
 
 def signer(percent: int):
@@ -39,7 +44,7 @@ def signer(percent: int):
         permutations = Permutations(bands * ROWS)
 
         def keys(line: str) -> np.ndarray:
-            own = (character_shingles(line) >> np.uint64(32)).astype(np.uint32)
+            own = (character_runs(line) >> np.uint64(32)).astype(np.uint32)
             return band_keys(permutations.extremes(own, both=False), ROWS)
 
         return lines.map(keys)
@@ -75,8 +80,7 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
     body = whole_text(text)
     document = F.xxhash64(F.col(identity), F.col(identity).isNull(), body)
     places = df.select(F.col(identity).alias("identity"), document.alias("document"), F.posexplode(F.split(body, "\n")).alias("at", "line"))
-    # characters that Python and Java both count as white space at a line's ends
-    places = places.withColumn("line", F.regexp_replace("line", r"^[ \t\r]+|[ \t\r]+$", "")).where("line != ''")
+    places = places.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
     places = places.withColumn("node", F.xxhash64("line"))
     lines = places.select("node", F.col("line").alias("body")).dropDuplicates(["node"])
     signed = stored(lines.select("node", signer(percent)("body").alias("bands")), "line_signatures")
