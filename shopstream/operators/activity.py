@@ -20,30 +20,31 @@ def startups(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_seen(starts: DataFrame) -> DataFrame:
-    """Each device's first start-up per UTC day (earliest receive time, ties by body).
+def earliest_startups(starts: DataFrame) -> DataFrame:
+    """The earliest start-up row per device and day (by receive time, ties by body).
 
     ``min_by`` keeps the earliest row's fields; the aggregate is partial before the shuffle,
     so a busy device sends one row per task, not all its logs.
     """
-    earliest = F.min_by(F.struct("recv_ts", *FIRST_SEEN_FIELDS), F.struct("recv_ts", "body"))
-    return first_seen_rows(starts.groupBy("mid", "log_date").agg(earliest.alias("_r")))
+    earliest = F.min_by(F.struct("recv_ts", "body", *FIRST_SEEN_FIELDS), F.struct("recv_ts", "body"))
+    return starts.groupBy("mid", "log_date").agg(earliest.alias("_r")).select("mid", "log_date", "_r.*")
 
 
-def first_seen_rows(grouped: DataFrame) -> DataFrame:
-    return grouped.select(
+def first_seen(starts: DataFrame) -> DataFrame:
+    """Each device's first start-up per UTC day."""
+    return earliest_startups(starts).select(
         "mid",
-        "_r.uid",
-        "_r.appid",
-        "_r.area",
-        "_r.os",
-        "_r.ch",
-        F.col("_r.type").alias("log_type"),
-        "_r.vs",
+        "uid",
+        "appid",
+        "area",
+        "os",
+        "ch",
+        F.col("type").alias("log_type"),
+        "vs",
         "log_date",
-        F.date_format("_r.recv_ts", "HH").alias("log_hour"),
-        F.date_format("_r.recv_ts", "HH:mm").alias("log_hour_minute"),
-        to_epoch_ms("_r.recv_ts").alias("ts"),
+        F.date_format("recv_ts", "HH").alias("log_hour"),
+        F.date_format("recv_ts", "HH:mm").alias("log_hour_minute"),
+        to_epoch_ms("recv_ts").alias("ts"),
     )
 
 

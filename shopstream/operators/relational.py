@@ -47,7 +47,7 @@ def rebalance(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
 
 def partition_by_rule(df: DataFrame, n: int, rule: Column) -> DataFrame:
     """Put each row in the partition that ``rule`` (an integer column) picks, modulo ``n``."""
-    return df.repartition(n, F.pmod(rule, F.lit(n)))
+    return df.repartitionById(n, F.pmod(rule, F.lit(n)).cast("int"))
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

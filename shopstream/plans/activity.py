@@ -86,13 +86,13 @@ def dau_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.dau_by_hour(activity.first_seen(activity.startups(_lines(spark, base_dir))))
 
 
-def daily_active_devices_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def daily_active_devices_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming first-seen table of devices per day, stored and read back."""
     lines = stream_table(spark, base_dir, "app_log_lines", max_files_per_trigger)
-    return feeds.daily_first_seen_stream(spark, lines, job_folder(spark, "daily_active_devices"))
+    return feeds.daily_first_seen_stream(spark, lines, job_folder(spark, "daily_active_devices", run_id))
 
 
-def log_collector_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def log_collector_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming collector: routed feeds and the raw daily archive, read back."""
     lines = stream_table(spark, base_dir, "app_log_lines", max_files_per_trigger)
-    return feeds.collect_logs(spark, lines, job_folder(spark, "log_collector"))
+    return feeds.collect_logs(spark, lines, job_folder(spark, "log_collector", run_id))

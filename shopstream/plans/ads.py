@@ -138,9 +138,9 @@ def ad_clean_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.clean_clicks_by_batch(clicks, "batch_id", ads.BLACKLIST_THRESHOLD)
 
 
-def ad_click_monitor_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ad_click_monitor_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the live monitor over the click topic; return the daily user-ad counts it stored."""
-    folder = job_folder(spark, "ad_click_monitor")
+    folder = job_folder(spark, "ad_click_monitor", run_id)
     stores = run_ad_monitor(spark, stream_table(spark, base_dir, "ad_click_feed", max_files_per_trigger), folder)
     return stores.daily_totals()
 

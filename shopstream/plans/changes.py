@@ -73,7 +73,7 @@ def cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def change_capture_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def change_capture_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming change capture: normalised changes, exactly once, read back."""
     changes = stream_table(spark, base_dir, "change_records", max_files_per_trigger)
-    return feeds.capture_changes(spark, changes, job_folder(spark, "change_capture"))
+    return feeds.capture_changes(spark, changes, job_folder(spark, "change_capture", run_id))

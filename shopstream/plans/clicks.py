@@ -159,14 +159,14 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.leaderboard(_hits(spark, base_dir), "user_name", 2)
 
 
-def leaderboard_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def leaderboard_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The two most active users, kept current over the click stream in a stored board."""
     from shopstream.sources.tables import stream_table
     from shopstream.streaming.clicks import leaderboard_stream
     from shopstream.workspace import job_folder
 
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    return leaderboard_stream(spark, hits, job_folder(spark, "leaderboard"), 2)
+    return leaderboard_stream(spark, hits, job_folder(spark, "leaderboard", run_id), 2)
 
 
 _WATERMARK_CTE = """
@@ -210,14 +210,14 @@ def running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _hits(spark, base_dir).groupBy("url").agg(F.count("*").alias("view_count"))
 
 
-def running_counts_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def running_counts_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Total views per URL kept by a streaming query across batches and restarts."""
     from shopstream.sources.tables import stream_table
     from shopstream.streaming.clicks import running_url_counts
     from shopstream.workspace import job_folder
 
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    return running_url_counts(spark, hits, job_folder(spark, "running_counts"))
+    return running_url_counts(spark, hits, job_folder(spark, "running_counts", run_id))
 
 
 ARRIVAL_WINDOW_COUNT_SQL = """
@@ -359,14 +359,14 @@ def keyed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile(_hits(spark, base_dir), "user_name")
 
 
-def keyed_profile_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def keyed_profile_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user profiles kept in streaming state across batches and restarts, read back."""
     from shopstream.sources.tables import stream_table
     from shopstream.streaming.clicks import keyed_profiles
     from shopstream.workspace import job_folder
 
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    return keyed_profiles(spark, hits, job_folder(spark, "keyed_profile"))
+    return keyed_profiles(spark, hits, job_folder(spark, "keyed_profile", run_id))
 
 
 LATEST_HIT_BY_USER_SQL = """

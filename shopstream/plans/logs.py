@@ -343,10 +343,10 @@ def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def url_top_n_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def url_top_n_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming hot pages: the two most viewed URLs per 10-second window sliding by 5."""
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    ranks = click_jobs.hot_urls(spark, hits, job_folder(spark, "url_top_n"))
+    ranks = click_jobs.hot_urls(spark, hits, job_folder(spark, "url_top_n", run_id))
     return ranks.select("window_start", "window_end", "rank", "url", "view_count")
 
 
@@ -360,25 +360,25 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, url, view_count
 """
 
 
-def latest_hit_store(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def latest_hit_store(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each user's latest click, kept in a keyed store that every micro-batch updates."""
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger).select("user_name", "url", "ts_ms")
-    return click_jobs.latest_per_user(spark, hits, job_folder(spark, "latest_hit_by_user"))
+    return click_jobs.latest_per_user(spark, hits, job_folder(spark, "latest_hit_by_user", run_id))
 
 
 HITS_SQL = "SELECT user_name, url, ts_ms FROM page_hits"
 
 
-def buffered_delivery(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def buffered_delivery(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks delivered in batches of ten; returns every delivered row."""
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    return click_jobs.buffered_delivery(spark, hits, job_folder(spark, "buffered_delivery"), 10)
+    return click_jobs.buffered_delivery(spark, hits, job_folder(spark, "buffered_delivery", run_id), 10)
 
 
-def hits_file_landing(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def hits_file_landing(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks landed as text, CSV and Parquet files; returns the CSV files read back."""
     hits = stream_table(spark, base_dir, "page_hits", max_files_per_trigger)
-    return click_jobs.land_hits(spark, hits, job_folder(spark, "hits_file_landing"), "csv")
+    return click_jobs.land_hits(spark, hits, job_folder(spark, "hits_file_landing", run_id), "csv")
 
 
 USER_ACTION_SKEW_SQL = """

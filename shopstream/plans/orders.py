@@ -71,10 +71,10 @@ def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.newest_per_order(docs)
 
 
-def order_feed_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def order_feed_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming order feed into the document store; returns the stored documents."""
     messages = stream_table(spark, base_dir, "order_messages", max_files_per_trigger)
-    store = feeds.order_documents_stream(spark, messages, job_folder(spark, "order_feed"))
+    store = feeds.order_documents_stream(spark, messages, job_folder(spark, "order_feed", run_id))
     return store.latest(["id"]).select(*[c for c in feeds.ORDER_DOC.fieldNames() if c not in ("recv_ts", "payload")])
 
 
@@ -84,7 +84,7 @@ def order_amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return _documents(spark, base_dir).groupBy("province_id").agg(
         F.count("*").alias("orders"),
         F.sum(amount).cast("decimal(18,2)").alias("amount_sum"),
-        F.avg(amount).cast("double").alias("amount_mean"),
+        F.try_divide(F.sum(amount).cast("double"), F.count(amount)).alias("amount_mean"),
         F.max(amount).alias("amount_max"),
     )
 

@@ -33,10 +33,21 @@ PHONE_KEEP = 4
 PHONE_MASK = "*******"
 
 
+def is_one_json_value(c: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value and accepts whatever follows, so the text must also
+    parse as the only element of an array and as the value of a field.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == 1
+    as_field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,string>").isNotNull()
+    return F.coalesce(alone & as_field, F.lit(False))
+
+
 def json_object(col: str | Column) -> Column:
     """The JSON object as a string map; null when the text is not a JSON object."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, "map<string,string>")
+    return F.when(is_one_json_value(c), F.from_json(c, "map<string,string>"))
 
 
 def json_number(col: str | Column, field: str, sql_type: str) -> Column:

@@ -44,33 +44,25 @@ def collect_logs(spark: SparkSession, lines: DataFrame, folder: str) -> DataFram
     return stored.select("feed", "ts", F.col("ts_date").cast("string").alias("ts_date"), "body")
 
 
-FIRST_SEEN = (
-    StructType()
-    .add("mid", "string").add("uid", "string").add("appid", "string").add("area", "string")
-    .add("os", "string").add("ch", "string").add("log_type", "string").add("vs", "string")
-    .add("log_date", "string").add("log_hour", "string").add("log_hour_minute", "string").add("ts", "long")
-)
+STARTUPS = StructType().add("mid", "string").add("log_date", "string").add("recv_ts", "timestamp").add("body", "string")
+for _name in activity.FIRST_SEEN_FIELDS:
+    STARTUPS = STARTUPS.add(_name, "string")
 
 
-def daily_first_seen_stream(
-    spark: SparkSession, lines: DataFrame, folder: str, late_delay: str = "1 day"
-) -> DataFrame:
-    """Keep each device's first start-up per day in a stored table.
+def daily_first_seen_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Keep each device's first start-up per day in a stored table, laid out by day.
 
-    The running minimum per device and day lives in the streaming state; a day's state is
-    dropped once the watermark (latest receive time minus ``late_delay``) passes the day.
-    Each batch upserts the changed rows into the store.
+    Each batch adds its own earliest start-up per device and day, and readers take the earliest
+    of all batches.  So a batch reads nothing back, and start-ups count however late or out of
+    order they arrive.
     """
-    store = BatchStore(spark, f"{folder}/first_seen", FIRST_SEEN)
-    starts = activity.startups(lines).withWatermark("recv_ts", late_delay)
-    earliest = F.min_by(F.struct("recv_ts", *activity.FIRST_SEEN_FIELDS), F.struct("recv_ts", "body"))
-    running = starts.groupBy(F.window("recv_ts", "1 day").alias("_day"), "mid", "log_date").agg(earliest.alias("_r"))
+    store = BatchStore(spark, f"{folder}/first_seen", STARTUPS, partition_by=["log_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.write(activity.first_seen_rows(batch), batch_id)
+        store.write(activity.earliest_startups(activity.startups(batch)), batch_id)
 
-    run_available(running, f"{folder}/_checkpoint", process=process, output_mode="update")
-    return store.latest(["mid", "log_date"]).select(*FIRST_SEEN.fieldNames())
+    run_available(lines, f"{folder}/_checkpoint", process=process)
+    return activity.first_seen(store.log())
 
 
 ORDER_DOC = (

@@ -52,3 +52,13 @@ def test_apply_moves_a_changed_key(spark):
     df = spark.createDataFrame(rows, "topic string, op string, before map<string,string>, after map<string,string>, seq bigint")
     got = {r.id: r.row.get("tm_name") for r in cdc.apply_changes(df, "brand").collect()}
     assert got == {"9": "A3", "2": "B"}
+
+
+def test_text_after_a_json_object_makes_it_invalid(spark):
+    from shopstream.sources.json_feeds import json_object
+
+    cases = {'{"a":1}': True, ' {"a":{"b":2}} ': True, "{}": True, '{"a":1} xyz': False, '{"a":1},{"b":2}': False}
+    cases |= {'{"a":1}}': False, '{"a":1}],[{"b":2}': False, '{"a":': False, "": False, "7": False}
+    df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "body string")
+    got = {r.body: r.valid for r in df.select("body", json_object("body").isNotNull().alias("valid")).collect()}
+    assert got == cases | {None: False}

@@ -144,3 +144,20 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_the_rule_picks_the_partition(spark):
+    from pyspark.sql import functions as F
+
+    from shopstream.operators.relational import partition_by_rule
+
+    placed = partition_by_rule(spark.range(40), 4, F.col("id") + 1).select("id", F.spark_partition_id().alias("at"))
+    assert all(r["at"] == (r["id"] + 1) % 4 for r in placed.collect())
+
+
+def test_earlier_results_of_a_report_stay_readable(spark):
+    from shopstream.plans.common import write_report
+
+    first = write_report(spark.range(3), "readable", "r1")
+    write_report(spark.range(5), "readable", "r1")
+    assert first.count() == 3

@@ -53,9 +53,9 @@ def test_first_seen_devices_over_batches_and_restart(spark, sf_mid):
     folder, paths = split_table(src, 4, shuffle_seed=1)
     release = hold_back(paths[-1])
     out = tempfile.mkdtemp(prefix="stream-out-")
-    feeds.daily_first_seen_stream(spark, stream_of(spark, folder, schema), out, late_delay="3650 days")
+    feeds.daily_first_seen_stream(spark, stream_of(spark, folder, schema), out)
     release()  # the last file arrives after a restart
-    got = feeds.daily_first_seen_stream(spark, stream_of(spark, folder, schema), out, late_delay="3650 days")
+    got = feeds.daily_first_seen_stream(spark, stream_of(spark, folder, schema), out)
     want = activity.first_seen(activity.startups(spark.read.parquet(src)))
     assert rows(got) == rows(want)
 
@@ -189,3 +189,23 @@ def test_keyed_profiles_over_batches_and_restart(spark, sf_mid):
     got = clicks.keyed_profiles(spark, stream_of(spark, folder, schema), out)
     want = keyed_profile(spark.read.parquet(src), "user_name")
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_a_job_goes_on_where_its_run_stopped(spark, sf_small):
+    """Called twice with one run id, with a new file in between, a job loses and repeats nothing."""
+    import uuid
+
+    from shopstream.plans import activity as reports
+
+    folder, paths = split_table(f"{sf_small}/app_log_lines.parquet", 3, shuffle_seed=4)
+    base = tempfile.mkdtemp(prefix="resumed-")
+    os.symlink(folder, f"{base}/app_log_lines.parquet")
+    for job, batch in (
+        (reports.daily_active_devices_job, reports.daily_first_seen),
+        (reports.log_collector_job, None),
+    ):
+        release, run = hold_back(paths[-1]), uuid.uuid4().hex
+        job(spark, base, run_id=run).count()
+        release()
+        again = job(spark, base, run_id=run)
+        assert rows(again) == rows(batch(spark, base) if batch else job(spark, base))
