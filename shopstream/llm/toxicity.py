@@ -39,16 +39,16 @@ class Bags:
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         known: dict[str, np.ndarray] = {}
-        rows = []
-        for text in texts:
+        texts_with, toxic_with, rows = np.zeros(BUCKETS), np.zeros(BUCKETS), []
+        for text, label in zip(texts, toxic):
             words = set(WORDS.findall(text.lower()))
             for word in words:
                 if word not in known:
                     known[word] = np.array(subwords(word), np.int32)
-            rows.append(np.unique(np.concatenate([known[w] for w in words] or [np.empty(0, np.int32)]), return_counts=True))
-        found = np.concatenate([own for own, _ in rows])
-        texts_with = np.bincount(found, minlength=BUCKETS)
-        toxic_with = np.bincount(found, np.repeat(toxic, [len(own) for own, _ in rows]), BUCKETS)
+            own, counts = np.unique(np.concatenate([known[w] for w in words] or [np.empty(0, np.int32)]), return_counts=True)
+            texts_with[own] += 1
+            toxic_with[own] += label
+            rows.append((own, counts.astype(np.int32)))
         share = toxic.mean()
         spread = np.sqrt(np.maximum(texts_with, 1) * share * (1 - share))
         telling = np.abs(toxic_with - texts_with * share) >= LEAST_DEVIATIONS * spread
