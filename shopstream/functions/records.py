@@ -26,7 +26,7 @@ def packed_field(col: str | Column, field: str) -> Column:
     """The value of ``field`` in a packed record: its first occurrence, null when missing,
     empty, or when no piece has that key."""
     c = F.col(col) if isinstance(col, str) else col
-    hit = F.element_at(F.filter(_pairs(c), lambda p: p["k"] == field), 1)
+    hit = F.get(F.filter(_pairs(c), lambda p: p["k"] == field), F.lit(0))
     return F.nullif(hit["v"], F.lit(""))
 
 
