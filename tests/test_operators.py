@@ -10,70 +10,64 @@ from shopstream.sources import files
 
 @pytest.fixture(scope="module")
 def clicks(spark):
-    # The 15-row click file of the tutorial programs: (user, url, seconds).
-    rows = [("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000), ("Alice", "./prod?id=200", 3500),
-            ("Bob", "./prod?id=2", 2500), ("Alice", "./prod?id=300", 3600), ("Bob", "./home", 3000), ("Bob", "./prod?id=1", 2300),
-            ("Bob", "./prod?id=3", 3300)]
+    rows = [("ines", "/tea", 120), ("omar", "/tea", 4100), ("ines", "/cups", 9999), ("lena", "/tea", 10000), ("ines", "/tea", 10500),
+            ("omar", "/cups", 15000), ("ines", "/cups", 19000)]
     return spark.createDataFrame(rows, "user_name string, url string, ts_ms bigint")
 
 
 def test_set_operations(spark):
-    left = spark.createDataFrame([(1,), (2,), (6,)], "v int")
-    right = spark.createDataFrame([(6,), (7,), (8,), (9,)], "v int")
-    assert relational.union_all(left, right).count() == 7
-    assert [r.v for r in relational.intersect(left, right).collect()] == [6]
-    assert sorted(r.v for r in relational.subtract(left, right).collect()) == [1, 2]
-    dup = spark.createDataFrame([(1,), (1,), (None,), (6,)], "v int")
-    assert sorted((r.v for r in relational.subtract(dup, spark.createDataFrame([(6,)], "v int")).collect()), key=str) == [1, 1, None]
+    left = spark.createDataFrame([(4,), (9,), (15,)], "v int")
+    right = spark.createDataFrame([(15,), (30,)], "v int")
+    assert relational.union_all(left, right).count() == 5
+    assert [r.v for r in relational.intersect(left, right).collect()] == [15]
+    assert sorted(r.v for r in relational.subtract(left, right).collect()) == [4, 9]
+    repeated = spark.createDataFrame([(4,), (4,), (None,), (15,)], "v int")
+    assert sorted((r.v for r in relational.subtract(repeated, right).collect()), key=str) == [4, 4, None]
     with pytest.raises(ValueError):
         joins.zip_by_position(left, right, ["v"], ["v"])
-    right3 = right.where("v < 9").withColumnRenamed("v", "w")
-    zipped = joins.zip_by_position(left, right3, ["v"], ["w"]).orderBy("position")
-    assert [tuple(r) for r in zipped.select("position", "v", "w").collect()] == [(0, 1, 6), (1, 2, 7), (2, 6, 8)]
+    three = spark.createDataFrame([(21,), (22,), (20,)], "w int")
+    zipped = joins.zip_by_position(left, three, ["v"], ["w"]).orderBy("position")
+    assert [tuple(r) for r in zipped.select("position", "v", "w").collect()] == [(0, 4, 20), (1, 9, 21), (2, 15, 22)]
 
 
 def test_group_mean_and_fold(spark):
-    df = spark.createDataFrame([("a", 10), ("a", 91), ("a", 95), ("b", 10), ("b", 93), ("b", 98), ("c", None)], "k string, v int")
-    got = {r.k: r.mean for r in aggregates.group_mean(df, "k", "v").collect()}
-    assert got == {"a": 65, "b": 67, "c": None}
-    folded = {r.k: r.folded for r in aggregates.group_fold(df.where("v is not null"), "k", "v", 0, 3).collect()}
-    assert folded == {"a": 196, "b": 201}
+    df = spark.createDataFrame([("tea", 7), ("tea", 8), ("cup", 20), ("cup", 21), ("cup", 25), ("pot", None)], "k string, v int")
+    assert {r.k: r.mean for r in aggregates.group_mean(df, "k", "v").collect()} == {"tea": 7, "cup": 22, "pot": None}
+    folded = aggregates.group_fold(df.where("v is not null"), "k", "v", 0, 3).collect()
+    assert {r.k: r.folded for r in folded} == {"tea": 15, "cup": 66}
 
 
 def test_latest_by_key_whole_row_and_time_only(spark):
-    rows = [("Mary", "./home", 1), ("Mary", "./prod?id=4", 5), ("Mary", "./prod?id=3", 3)]
-    df = spark.createDataFrame(rows, "user_name string, url string, ts bigint")
+    df = spark.createDataFrame([("ines", "/tea", 40), ("ines", "/cups", 90), ("ines", "/pots", 70)], "user_name string, url string, ts bigint")
     whole = aggregates.latest_by_key(df, "user_name", ["ts"]).collect()[0]
-    assert (whole.url, whole.ts) == ("./prod?id=4", 5)
+    assert (whole.url, whole.ts) == ("/cups", 90)
     first = aggregates.latest_by_key(df, "user_name", ["ts"], whole_row=False).collect()[0]
-    assert (first.url, first.ts) == ("./home", 5)
+    assert (first.url, first.ts) == ("/tea", 90)
 
 
 def test_word_count(spark):
-    df = spark.createDataFrame([("hello word",), ("hello scala",), ("hello  spark",), (None,)], "text string")
-    got = {r.word: r.occurrences for r in aggregates.word_count(df, "text").collect()}
-    assert got == {"hello": 3, "word": 1, "scala": 1, "spark": 1}
+    df = spark.createDataFrame([("red tea",), ("Tea tea",), ("black  tea",), (None,)], "text string")
+    assert {r.word: r.occurrences for r in aggregates.word_count(df, "text").collect()} == {"red": 1, "Tea": 1, "tea": 3, "black": 1}
 
 
 def test_time_joins(spark):
-    orders = spark.createDataFrame([("Mary", 5000), ("Alice", 5000), ("Alice", 8000), ("Bob", 20000), ("Cary", 51000)], "u string, o bigint")
-    clicks = spark.createDataFrame([("Alice", 3000), ("Alice", 3500), ("Alice", 14000), ("Alice", 36000), ("Bob", 2000),
-                                    ("Bob", 2500), ("Bob", 23000), ("Bob", 30000), ("Bob", 33000)], "u string, c bigint")
-    pairs = joins.interval_join(orders, clicks, "u", "o", "c", -5000, 10000)
+    orders = spark.createDataFrame([("ines", 30000), ("omar", 10000)], "u string, o bigint")
+    near = [("ines", 24999), ("ines", 25000), ("ines", 40000), ("ines", 40001), ("omar", 12000), ("lena", 10000)]
+    pairs = joins.interval_join(orders, spark.createDataFrame(near, "u string, c bigint"), "u", "o", "c", -5000, 10000)
     assert sorted(tuple(r) for r in pairs.select("u", "o", "c").collect()) == [
-        ("Alice", 5000, 3000), ("Alice", 5000, 3500), ("Alice", 5000, 14000), ("Alice", 8000, 3000),
-        ("Alice", 8000, 3500), ("Alice", 8000, 14000), ("Bob", 20000, 23000), ("Bob", 20000, 30000)]
-    left = spark.createDataFrame([("a", 1000), ("a", 2000), ("b", 1000), ("b", 2000), ("c", 4000)], "k string, t bigint")
-    right = spark.createDataFrame([("a", 3000), ("a", 4000), ("b", 3000), ("b", 4000)], "k string, s bigint")
-    got = joins.window_join(left, right, "k", "t", "s", 5000).groupBy("k").count().collect()
-    assert sorted(tuple(r) for r in got) == [("a", 4), ("b", 4)]
+        ("ines", 30000, 25000), ("ines", 30000, 40000), ("omar", 10000, 12000)]
+    left = spark.createDataFrame([("x", 100), ("x", 4999), ("x", 5000), ("y", 7000)], "k string, t bigint")
+    right = spark.createDataFrame([("x", 3000), ("x", 6000), ("x", 9000), ("y", 1000)], "k string, s bigint")
+    met = joins.window_join(left, right, "k", "t", "s", 5000).select("k", "t", "s").collect()
+    assert sorted(tuple(r) for r in met) == [("x", 100, 3000), ("x", 4999, 3000), ("x", 5000, 6000), ("x", 5000, 9000)]
 
 
 def test_reconcile_example(spark):
-    app = spark.createDataFrame([("1", 1000), ("2", 2000)], "order_id string, ts_ms bigint")
-    gw = spark.createDataFrame([("1", 3000, "success"), ("3", 4000, "success")], "order_id string, ts_ms bigint, status string")
-    got = sorted((r.order_id, r.result) for r in joins.reconcile(app, gw).collect())
-    assert got == [("1", "matched"), ("2", "missing_gateway"), ("3", "missing_app")]
+    app = spark.createDataFrame([("p7", 10000), ("p8", 50000), ("p9", 1000)], "order_id string, ts_ms bigint")
+    paid = [("p7", 12500, "success"), ("p9", 9000, "success"), ("p6", 100, "success")]
+    gateway = spark.createDataFrame(paid, "order_id string, ts_ms bigint, status string")
+    assert sorted((r.order_id, r.result) for r in joins.reconcile(app, gateway).collect()) == [
+        ("p6", "missing_app"), ("p7", "matched"), ("p8", "missing_gateway"), ("p9", "missing_app"), ("p9", "missing_gateway")]
 
 
 def test_lookups_and_fills(spark):
@@ -86,11 +80,11 @@ def test_lookups_and_fills(spark):
 
 def test_windows_on_click_file(spark, clicks):
     counts = windows.window_count(clicks, "user_name", "10 seconds", count_name="n").collect()
-    assert {r.user_name: r.n for r in counts} == {"Mary": 1, "Alice": 3, "Bob": 5}
+    assert sorted((r.user_name, r.n) for r in counts) == [("ines", 2), ("ines", 2), ("lena", 1), ("omar", 1), ("omar", 1)]
     top = windows.leaderboard(clicks, "user_name", 2).collect()
-    assert [(r.rank, r.user_name, r.hit_count) for r in top] == [(1, "Bob", 5), (2, "Alice", 3)]
-    cum = windows.cumulating_count(clicks.where("user_name = 'Bob'"), "user_name", 5000, 10000, count_name="n").collect()
-    assert sorted((r.window_end.second, r.n) for r in cum) == [(5, 5), (10, 5)]
+    assert [(r.rank, r.user_name, r.hit_count) for r in top] == [(1, "ines", 4), (2, "omar", 2)]
+    growing = windows.cumulating_count(clicks.where("user_name = 'ines'"), "user_name", 5000, 10000, count_name="n").collect()
+    assert sorted((r.window_end.second, r.n) for r in growing) == [(5, 1), (10, 2), (15, 1), (20, 2)]
 
 
 def test_aggregates_and_shares(spark):
@@ -123,16 +117,16 @@ def test_layout_helpers(spark):
 
 def test_text_sources(spark, tmp_path):
     # Made-up people lines with blanks after commas.
-    p = tmp_path / "people.txt"
-    p.write_text("zhangsan, 20\nlisi, 30\nwangwu, 40\n")
-    people = files.scan_delimited(spark, str(p), "name string, age int")
-    assert [tuple(r) for r in people.collect()] == [("zhangsan", 20), ("lisi", 30), ("wangwu", 40)]
+    p = tmp_path / "guests.txt"
+    p.write_text("rosa, 61\nivo, 19\nmina, 35\n")
+    guests = files.scan_delimited(spark, str(p), "name string, age int")
+    assert [tuple(r) for r in guests.collect()] == [("rosa", 61), ("ivo", 19), ("mina", 35)]
     assert files.scan_text(spark, str(p)).count() == 3
-    view = files.sql_view(people, "people_v", "SELECT name FROM people_v WHERE age > 25 ORDER BY name")
-    assert [r.name for r in view.collect()] == ["lisi", "wangwu"]
-    j = tmp_path / "user.json"
-    j.write_text('{"username": "a", "age": 20}\n{"username": "b", "age": 30}\n')
-    assert files.scan_json(spark, str(j)).count() == 2
+    view = files.sql_view(guests, "guests_v", "SELECT name FROM guests_v WHERE age > 25 ORDER BY name")
+    assert [r.name for r in view.collect()] == ["mina", "rosa"]
+    j = tmp_path / "teas.json"
+    j.write_text('{"tea": "oolong", "grams": 50}\n{"tea": "mint"}\n')
+    assert [r.grams for r in files.scan_json(spark, str(j)).orderBy("tea").collect()] == [None, 50]
     assert files.inline_table(spark, [(1, "x")], "id int, name string").count() == 1
 
 

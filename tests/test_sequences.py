@@ -68,24 +68,21 @@ def test_consecutive_matches(hits):
 
 
 def test_login_streak_example(spark):
-    # user 1 fails at 1, 3, 5; user 2 fails at 4, 7, 8 with a success at 3 (listed last)
-    rows = [("1", "fail", 1), ("1", "fail", 3), ("1", "fail", 5), ("2", "fail", 4), ("2", "fail", 7), ("2", "fail", 8), ("2", "success", 3)]
+    # kim's success at 25 ends the first streak after two failures; raf never fails three times
+    rows = [("kim", "fail", t) for t in (60, 10, 40, 20, 30, 50)] + [("kim", "success", 25), ("raf", "fail", 5), ("raf", "fail", 6)]
     df = spark.createDataFrame(rows, "user_name string, event_type string, ts_ms bigint")
     got = sequences.consecutive_matches(df, "user_name", ["ts_ms"], F.col("event_type") == "fail", "ts_ms", 3, bucket())
-    assert sorted(tuple(r) for r in got.collect()) == [("1", 1, 3, 5), ("2", 4, 7, 8)]
-    rows[-1] = ("2", "success", 6)
-    df = spark.createDataFrame(rows, "user_name string, event_type string, ts_ms bigint")
-    got = sequences.consecutive_matches(df, "user_name", ["ts_ms"], F.col("event_type") == "fail", "ts_ms", 3, bucket())
-    assert sorted(tuple(r) for r in got.collect()) == [("1", 1, 3, 5)]
+    assert sorted(tuple(r) for r in got.collect()) == [("kim", 30, 40, 50), ("kim", 40, 50, 60)]
 
 
 def test_order_timeout_example(spark):
-    rows = [("u", "1", "create", 1000), ("u", "1", "modify", 10000), ("u", "1", "pay", 60000), ("u", "2", "create", 2000),
-            ("u", "3", "pay", 660000), ("u", "4", "create", 0), ("u", "4", "pay", 900000)]
+    # a1 is paid a millisecond before the limit and a2 on it; a3 was never created and a4 never paid
+    rows = [("v", "a1", "create", 5000), ("v", "a1", "pay", 904_999), ("v", "a2", "create", 5000), ("v", "a2", "pay", 905_000),
+            ("v", "a3", "pay", 77), ("v", "a4", "create", 100)]
     df = spark.createDataFrame(rows, "user_name string, order_id string, event_type string, ts_ms bigint")
-    got = sequences.followed_within(df, ["user_name", "order_id"], "event_type", "ts_ms", "create", "pay", 900000)
+    got = sequences.followed_within(df, ["user_name", "order_id"], "event_type", "ts_ms", "create", "pay", 900_000)
     assert sorted((r.order_id, r.result, r.pay_ts) for r in got.collect()) == [
-        ("1", "paid", 60000), ("2", "timed_out", None), ("4", "timed_out", None)]
+        ("a1", "paid", 904_999), ("a2", "timed_out", None), ("a4", "timed_out", None)]
 
 
 def brute_periods(rows, period):
