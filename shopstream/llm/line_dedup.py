@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,31 +11,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
-from shopstream.llm.tables import release_shuffles, stored, whole_text
+from shopstream.llm.tables import release_shuffles, rows_listed, stored, whole_text
 
 SHINGLE, ROWS = 8, 3
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def character_shingles(line: str) -> np.ndarray:
-    """Sorted distinct hashes of the line's runs of eight characters; a shorter line is one shingle."""
-    return np.unique(character_runs(line))
-
-
-def character_runs(line: str) -> np.ndarray:
-    """Hashes of the line's runs of eight characters.
+def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of eight characters, line after line, and how many each line has.
 
-    Hashes of one character are joined to hashes of two, four and eight.
+    Hashes of one character are joined to hashes of two, four and eight.  A line of fewer
+    characters is one run, filled up with zeros.
     """
-    hashes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    filled = [line.ljust(SHINGLE, "\0") for line in lines]
+    sizes = np.fromiter(map(len, filled), np.int64, len(filled))
+    hashes = np.frombuffer("".join(filled).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     width = 1
     while width < SHINGLE:
-        ahead = hashes[width:] if len(hashes) > width else np.zeros(1, np.uint64)
-        hashes = (hashes[: len(ahead)] * MIX) ^ ahead
+        hashes = (hashes[:-width] * MIX) ^ hashes[width:]
         hashes ^= hashes >> np.uint64(32)
         hashes *= MIX
         width *= 2
-    return hashes
+    # runs that begin in a line's last seven characters reach into the next line
+    inside = np.ones(len(hashes), bool)
+    across = np.cumsum(sizes)[:-1, None] - np.arange(1, SHINGLE)
+    inside[across.ravel()] = False
+    return hashes[inside], sizes - SHINGLE + 1
+
+
+def character_shingles(line: str) -> np.ndarray:
+    """Sorted distinct hashes of the line's runs of eight characters; a shorter line is one shingle."""
+    return np.unique(character_runs([line])[0])
 
 
 def signer(percent: int):
@@ -41,13 +49,9 @@ def signer(percent: int):
 
     @F.pandas_udf("array<long>")
     def signed(lines: pd.Series) -> pd.Series:
-        permutations = Permutations(bands * ROWS)
-
-        def keys(line: str) -> np.ndarray:
-            own = (character_runs(line) >> np.uint64(32)).astype(np.uint32)
-            return band_keys(permutations.extremes(own, both=False), ROWS)
-
-        return lines.map(keys)
+        hashes, counts = character_runs(lines.tolist())
+        lowest = Permutations(bands * ROWS).smallest((hashes >> np.uint64(32)).astype(np.uint32), counts)
+        return pd.Series(list(band_keys(lowest, ROWS)), dtype=object)
 
     return signed
 
@@ -83,9 +87,9 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
     places = places.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
     places = places.withColumn("node", F.xxhash64("line"))
     lines = places.select("node", F.col("line").alias("body")).dropDuplicates(["node"])
-    signed = stored(lines.select("node", signer(percent)("body").alias("bands")), "line_signatures")
+    signed = stored(lines.withColumn("bands", signer(percent)("body")), "line_signatures")
     groups = stored(candidate_groups(signed), "line_candidates")
-    members = places.select("node", F.col("line").alias("body")).join(groups, "node").dropDuplicates(["node"])
+    members = rows_listed(signed.select("node", "body"), groups, "node")
     found = confirmed_components(members.select("group", "node", "body"), character_shingles, percent)
 
     slim = stored(places.select("identity", "document", "at", "node"), "line_places")

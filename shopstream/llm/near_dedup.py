@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
-from shopstream.llm.tables import release_shuffles, stored, whole_text
+from shopstream.llm.tables import release_shuffles, rows_listed, stored, whole_text
 
 ROWS = 8
 
@@ -85,9 +85,13 @@ def find_duplicates(df: DataFrame, shingle_words: int = 5, percent: int = 80, id
         F.col("~node").alias("node"), F.col("~bands").alias("bands"), F.col(identity).alias("identity"), whole_text(text).alias("body")
     )
     groups = stored(candidate_groups(filled.select("node", "bands").dropDuplicates(["node"])), "candidates")
-    members = filled.join(groups, "node").select("group", "node", "body").dropDuplicates(["node"])
+    first = filled.groupBy("node").agg(F.min("identity").alias("identity"))
+    # of equal sets only the first document's text is read and moved
+    place = F.xxhash64("node", "identity").alias("place")
+    wanted = stored(first.join(groups, "node").select(place, "node", "group"), "compared")
+    members = rows_listed(filled.select(place, "body"), wanted, "place").select("group", "node", "body").dropDuplicates(["node"])
     found = confirmed_components(members, shingle_hashes(shingle_words), percent)
-    smallest = filled.groupBy("node").agg(F.min("identity").alias("identity")).join(found, "node", "left")
+    smallest = first.join(found, "node", "left")
     smallest = stored(smallest.withColumn("component", F.coalesce("component", "node")), "smallest")
     heads = smallest.groupBy("component").agg(F.min("identity").alias("~head"))
     heads = smallest.join(heads, "component").select(F.col("node").alias("~node"), "~head")

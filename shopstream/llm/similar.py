@@ -48,12 +48,32 @@ class Permutations:
                 high = most if high is None else np.maximum(high, most)
         return np.concatenate([low, high]) if both else low
 
+    def smallest(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Of many sets at once, the smallest hash under each permutation: a row per set.
+
+        ``hashes`` holds the sets one after the other and ``counts`` their sizes, none of them 0.
+        """
+        ends = np.cumsum(counts)
+        starts = ends - counts
+        low = np.full((len(counts), len(self.scale)), np.iinfo(np.uint32).max, np.uint32)
+        for at in range(0, len(hashes), CHUNK):
+            moved = hashes[at : at + CHUNK] * self.scale
+            moved += self.shift
+            a, b = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + CHUNK)
+            least = np.minimum.reduceat(moved, np.maximum(starts[a:b] - at, 0), axis=1)
+            low[a:b] = np.minimum(low[a:b], least.T)
+        return low
+
 
 def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
-    """One 64-bit key per band of ``rows`` signature values, different for every band."""
-    keys = np.arange(1, len(values) // rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for column in values.reshape(-1, rows).T:
-        keys = (keys ^ column) * np.uint64(0xD6E8FEB86659FD93)
+    """One 64-bit key per band of ``rows`` signature values, different for every band.
+
+    ``values`` is one signature or an array with a signature in every row.
+    """
+    bands = values.reshape(*values.shape[:-1], values.shape[-1] // rows, rows)
+    keys = np.arange(1, bands.shape[-2] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for i in range(rows):
+        keys = (keys ^ bands[..., i]) * np.uint64(0xD6E8FEB86659FD93)
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
 

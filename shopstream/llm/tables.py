@@ -31,6 +31,25 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def rows_listed(texts: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Rows of ``texts`` whose ``key`` is in the stored table ``listed``, with the columns of both.
+
+    Where the join shuffles, Spark first drops texts by a Bloom filter of the listed keys.  It
+    has at most 8 MB: with more than a few million keys, more of the other texts are shuffled
+    too, and the result is the same.
+    """
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    for name, value in {
+        "applicationSideScanSizeThreshold": "0",
+        "creationSideThreshold": "128m",
+        "expectedNumItems": "4000000",
+        "numBits": "67108864",
+    }.items():
+        texts.sparkSession.conf.set(f"{bloom}.{name}", value)
+    # Spark makes the filter only from rows that a comparison has narrowed; this one holds for all
+    return texts.join(listed.where(F.col(key) >= -(1 << 63)), key)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as a string; null counts as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -3,10 +3,12 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from shopstream.llm import line_dedup, near_dedup
 from shopstream.llm.graph import components
+from shopstream.llm.similar import Permutations
 
 
 def shingles(text, n):
@@ -86,3 +88,20 @@ def test_one_line_of_each_group_stays(spark):
         1: "The quick brown fox jumps over the lazy dog today\nab\n", 2: "only here", 3: None, 4: "", 5: "The slow red hen"
     }
     assert [found[i].n_dropped for i in range(1, 6)] == [1, 1, 0, 0, 1]
+
+
+def test_short_lines_differ_by_their_last_character(spark):
+    lines = ["abcde", "abcdf", "the", "tha", "abcdefg", "abcdefh", "abcde", "x"]
+    kept = line_dedup.drop_similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert kept.text.split("\n") == ["abcde", "abcdf", "the", "tha", "abcdefg", "abcdefh", "x"]
+
+
+def test_signatures_of_many_lines_equal_those_of_each():
+    lines = ["a", "seven77", "eight888", "a line of some length " * 9, "long " * 5000, "\U0001f600 ends here"]
+    hashes, counts = line_dedup.character_runs(lines)
+    assert counts.tolist() == [max(1, len(line) - 7) for line in lines]
+    permutations = Permutations(6)
+    narrow = lambda values: (values >> np.uint64(32)).astype(np.uint32)
+    together = permutations.smallest(narrow(hashes), counts)
+    apart = [permutations.extremes(narrow(line_dedup.character_shingles(line)), both=False) for line in lines]
+    assert (together == apart).all()
