@@ -130,20 +130,35 @@ def linked_parts(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         first = lower
 
 
+def ranked(first: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Every member's place within its connected part, the best-linked ones in front."""
+    order = np.lexsort((-links, first))
+    starts = np.flatnonzero(np.diff(first[order], prepend=-1))
+    rank = np.empty(len(first), np.int64)
+    rank[order] = np.arange(len(first)) - np.repeat(starts, np.diff(np.append(starts, len(first))))
+    return rank
+
+
 def confirm(shingles: Callable[[str], np.ndarray], percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for (group, part), own in rows.groupby(["group", "part"], sort=False):
-            own = own.drop_duplicates("node").sort_values("node")
-            nodes = own["node"].to_numpy()
-            first, links = linked_parts([shingles(t) for t in own["body"]], percent)
-            # the best-linked members of each connected part come first in rank
-            order = np.lexsort((-links, first))
-            starts = np.flatnonzero(np.diff(first[order], prepend=-1))
-            rank = np.empty(len(nodes), np.int64)
-            rank[order] = np.arange(len(nodes)) - np.repeat(starts, np.diff(np.append(starts, len(nodes))))
-            out.append(pd.DataFrame({"group": group, "node": nodes, "first": nodes[first], "rank": rank}))
-        return pd.concat(out)
+        rows = rows.drop_duplicates(["group", "part", "node"]).sort_values(["group", "part", "node"])
+        group, part, node = (rows[c].to_numpy() for c in ("group", "part", "node"))
+        bodies = rows["body"].tolist()
+        # a cell holds thousands of small groups, so each costs a few array operations and no frame
+        starts = np.flatnonzero(np.diff(group, prepend=group[0] - 1) | np.diff(part, prepend=part[0])).tolist()
+        firsts, ranks = np.empty(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            sets = [shingles(t) for t in bodies[start:end]]
+            if len(sets) == 2:
+                total = len(sets[0]) + len(sets[1])
+                shared = total - len(np.unique(np.concatenate(sets)))
+                linked = (100 + percent) * shared >= percent * total
+                first, rank = np.array([0, 0 if linked else 1]), np.array([0, 1 if linked else 0])
+            else:
+                first, links = linked_parts(sets, percent)
+                rank = ranked(first, links)
+            firsts[start:end], ranks[start:end] = node[start:end][first], rank
+        return pd.DataFrame({"group": group, "node": node, "first": firsts, "rank": ranks})
 
     return run
 
