@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import ads
 from shopstream.sources import topic
 from shopstream.sources.tables import read_table, stream_table
+from shopstream.streaming import ad_tables
 from shopstream.streaming.ad_monitor import run_ad_monitor
 from shopstream.streaming.runner import run_available
 from shopstream.workspace import job_folder
@@ -162,3 +163,28 @@ def offset_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("until_offset").alias("until_offset"),
         F.sum("messages").alias("messages"),
     )
+
+
+def user_daily_clicks_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Bring the stored clicks per day, user and ad up to date with the topic; return them."""
+    return ad_tables.user_daily_clicks(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_user_daily_clicks", run_id))
+
+
+def blacklist_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Add newly found users to the stored blacklist; return it."""
+    return ad_tables.blacklist(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_blacklist", run_id))
+
+
+def city_daily_stats_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Bring the stored clicks per day, province, city and ad up to date; return them."""
+    return ad_tables.city_daily_stats(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_city_daily_stats", run_id))
+
+
+def province_top_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Replace the stored top three of every day and province with new clicks; return all."""
+    return ad_tables.province_top(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_province_top", run_id))
+
+
+def click_trend_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Bring the stored clicks per minute up to date; return the last hour's."""
+    return ad_tables.click_trend(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_click_trend", run_id))

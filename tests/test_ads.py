@@ -11,6 +11,11 @@ CASES = [
     (ads.ad_city_daily_stats, ads.AD_CITY_DAILY_STATS_SQL),
     (ads.ad_province_top3, ads.AD_PROVINCE_TOP_THREE_SQL),
     (ads.ad_click_trend, ads.AD_CLICK_TREND_SQL),
+    (ads.user_daily_clicks_table, ads.AD_USER_DAILY_CLICKS_SQL),
+    (ads.blacklist_table, ads.AD_BLACKLIST_SQL),
+    (ads.city_daily_stats_table, ads.AD_CITY_DAILY_STATS_SQL),
+    (ads.province_top_table, ads.AD_PROVINCE_TOP_THREE_SQL),
+    (ads.click_trend_table, ads.AD_CLICK_TREND_SQL),
     (ads.offset_audit, ads.OFFSET_AUDIT_SQL),
     (ads.offset_audit_stream, ads.OFFSET_AUDIT_SQL),
 ]
@@ -53,3 +58,32 @@ def test_clean_clicks_keeps_crossing_batch(spark):
     got = {r.user_id: (r.click_count, r.listed_batch) for r in clean_clicks_by_batch(df).collect()}
     assert got == {1: (25, 1), 2: (20, None)}
     assert df.where(F.col("user_id") == 1).count() == 30
+
+
+def test_stored_tables_add_new_files_once(spark, tmp_path):
+    """Made-up clicks in two files; the second repeats a click and brings late ones."""
+    ms = 1_762_000_000_000  # 2025-11-01 12:26:40 UTC
+    day = 86_400_000
+    first = [f"{ms + i} north oslo 1 {7 if i < 15 else 8}" for i in range(20)]
+    second = [first[0]] + [f"{ms + 100 + i} north bergen 1 7" for i in range(6)] + [f"{ms - day + i} south rome 1 9" for i in range(21)]
+    path = f"{tmp_path}/ad_click_feed.parquet"
+
+    def add(values: list[str]) -> None:
+        rows = [("clicks", 0, i, v) for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        df.selectExpr("*", "timestamp_millis(offset) AS timestamp").coalesce(1).write.mode("append").parquet(path)
+
+    def read(table) -> list[tuple]:
+        return sorted(tuple(r) for r in table(spark, str(tmp_path), run_id=tmp_path.name).collect())
+
+    add(first)
+    assert read(ads.user_daily_clicks_table) == [("2025-11-01", 1, 7, 15), ("2025-11-01", 1, 8, 5)]
+    assert read(ads.blacklist_table) == []
+    assert read(ads.province_top_table) == [("2025-11-01", "north", 1, 7, 15), ("2025-11-01", "north", 2, 8, 5)]
+    add(second)
+    for _ in range(2):  # a run without new files changes nothing
+        assert read(ads.user_daily_clicks_table) == [("2025-10-31", 1, 9, 21), ("2025-11-01", 1, 7, 21), ("2025-11-01", 1, 8, 5)]
+        assert read(ads.blacklist_table) == [(1, "2025-10-31")]
+        assert read(ads.province_top_table) == [
+            ("2025-10-31", "south", 1, 9, 21), ("2025-11-01", "north", 1, 7, 21), ("2025-11-01", "north", 2, 8, 5)
+        ]
