@@ -4,7 +4,7 @@ streaming deliveries of the click stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import java_string_hash, split_pieces
@@ -182,13 +182,14 @@ FROM user_actions
 """
 
 
-def normalize_actions_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed action log; the number of unparseable times is gathered as a metric
-    (``shopstream.normalize.unparsed_times``) while the result is computed."""
-    from pyspark.sql import Observation
+def normalize_actions_report(spark: SparkSession, base_dir: str, unparsed: Observation | None = None) -> DataFrame:
+    """The typed action log.
 
+    ``unparsed`` receives the number of rows whose time does not parse, as ``unparsed_times``,
+    while the result is computed; read it with ``unparsed.get`` after the first action.
+    """
     actions = _actions(spark, base_dir)
-    observed = actions.observe(Observation("unparsed_times"), count_unparsed_times(actions).alias("unparsed_times"))
+    observed = actions.observe(unparsed or Observation(), count_unparsed_times(actions).alias("unparsed_times"))
     return normalize_actions(observed)
 
 
