@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.graph import components
@@ -163,36 +164,78 @@ def confirm(shingles: Callable[[str], np.ndarray], percent: int):
     return run
 
 
+def blocks_needed(share: float = 1.0) -> Column:
+    """How many tasks' worth ``texts`` and ``bytes`` make, if one holds this share of the usual bounds."""
+    return F.greatest(F.ceil(F.col("texts") / (share * GROUP_TEXTS)), F.ceil(F.col("bytes") / (share * GROUP_BYTES)), F.lit(1)).cast("int")
+
+
+def text_sizes() -> list[Column]:
+    return [F.count("*").alias("texts"), F.sum(F.octet_length("body")).alias("bytes")]
+
+
+def block_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Members (group, node, body) once for each ``cell`` they are compared in.
+
+    Any two texts of a group share a cell, unless ``known`` (node, component) has them in one
+    large component already.  Such a component has blocks of its own, which never meet each
+    other; the group's other texts share blocks.  A cell holds two blocks.
+    """
+    members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    held = members.groupBy("group", "component").agg(*text_sizes())
+    held = held.withColumn("alone", blocks_needed(1 / 4) > 1).withColumn("owner", F.when(F.col("alone"), F.col("component")).otherwise(0))
+    held = stored(held, "held")
+    shares = held.groupBy("group", "alone", "owner").agg(F.sum("texts").alias("texts"), F.sum("bytes").alias("bytes"))
+    shares = stored(shares.select("group", "alone", "owner", blocks_needed(1 / 2).alias("blocks")), "shares")
+
+    block = F.xxhash64("group", "alone", "owner", "at").alias("block")
+    every = shares.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("group", "alone", "owner", block)
+    met = every.alias("a").join(every.alias("b"), "group").where("a.block <= b.block and not (a.alone and b.alone and a.owner = b.owner)")
+    cells = met.select(F.xxhash64("a.block", "b.block").alias("cell"), F.explode(F.array_distinct(F.array("a.block", "b.block"))).alias("block"))
+
+    placed = held.drop("texts", "bytes").join(shares, ["group", "alone", "owner"])
+    at = F.floor(uniform(-1, "node") * F.col("blocks")).cast("int")
+    dealt = members.join(placed, ["group", "component"]).withColumn("at", at).select("group", "node", "body", block)
+    return dealt.join(stored(cells, "cells"), "block").select("cell", "group", F.lit(0).alias("part"), "node", "body")
+
+
 def confirmed_components(members: DataFrame, shingles: Callable[[str], np.ndarray], percent: int) -> DataFrame:
     """``node`` and ``component`` from candidate members (group, node, body), by exact similarity.
 
     A task compares all texts of a group with each other.  Groups above ``GROUP_TEXTS`` texts or
     ``GROUP_BYTES`` are dealt into parts at random; then the best-linked texts of every connected
     part meet in the next round, with new parts, until they fit one part or no longer get fewer.
-    So work grows with a group's size, not its square.  In such groups, and only there, a text
-    may stay apart if its few partners are neither in its parts nor among the best-linked.
+    That joins most near copies at a cost that grows with a group's size, not its square.  At
+    last all texts of such a group that are not yet in one component meet, block against block.
     """
-    links, before, turn = [], None, 0
-    members = stored(members, "members")
+
+    def confirmed(dealt: DataFrame) -> DataFrame:
+        return stored(dealt.groupBy("cell").applyInPandas(confirm(shingles, percent), "group long, node long, first long, rank long"), "confirmed")
+
+    def components_of(found: list[DataFrame]) -> DataFrame:
+        links = [f.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")) for f in found]
+        return components(reduce(DataFrame.union, links))
+
+    rounds, before, divided = [], None, None
+    members = every = stored(members, "members")
     while True:
-        sizes = members.groupBy("group").agg(F.count("*").alias("texts"), F.sum(F.octet_length("body")).alias("bytes"))
-        parts = F.greatest(F.ceil(F.col("texts") / GROUP_TEXTS), F.ceil(F.col("bytes") / GROUP_BYTES), F.lit(1))
-        sizes = stored(sizes.select("group", parts.cast("int").alias("parts"), "texts", "bytes"), "groups")
+        sizes = members.groupBy("group").agg(*text_sizes())
+        sizes = stored(sizes.select("group", blocks_needed().alias("parts"), "texts", "bytes"), "groups")
         total, large = sizes.agg(F.sum("bytes"), F.sum(F.when(F.col("parts") > 1, F.col("texts")))).first()
         cells = (total or 0) // (GROUP_BYTES // 8) + 1
-        part = F.floor(uniform(turn, "node") * F.col("parts")).cast("int")
+        part = F.floor(uniform(len(rounds), "node") * F.col("parts")).cast("int")
         cell = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("group"), F.lit(cells))).otherwise(-1 - F.pmod(F.xxhash64("group", "part"), F.lit(1 << 40)))
         dealt = members.join(sizes.select("group", "parts"), "group").withColumn("part", part).withColumn("cell", cell)
-        found = stored(
-            dealt.groupBy("cell").applyInPandas(confirm(shingles, percent), "group long, node long, first long, rank long"), "confirmed"
-        )
-        links.append(found.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
+        found = confirmed(dealt)
+        rounds.append(found)
+        split = sizes.where("parts > 1").select("group")
+        divided = split if divided is None else divided
         if not large or (before and large > 0.9 * before):
             break
-        before, turn = large, turn + 1
-        delegates = found.where(F.col("rank") < DELEGATES).join(sizes.where("parts > 1").select("group"), "group", "left_semi")
+        before = large
+        delegates = found.where(F.col("rank") < DELEGATES).join(split, "group", "left_semi")
         members = stored(members.join(delegates.select("node"), "node", "left_semi"), "members")
-    every = links[0]
-    for more in links[1:]:
-        every = every.union(more)
-    return components(every)
+    known = components_of(rounds)
+    if before is None:
+        return known
+    rounds.append(confirmed(block_pairs(every.join(divided, "group", "left_semi"), known)))
+    return components_of(rounds)

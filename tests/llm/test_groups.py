@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shopstream.llm import line_dedup, near_dedup
+from shopstream.llm import line_dedup, near_dedup, similar
 from shopstream.llm.graph import components
 from shopstream.llm.similar import Permutations
 
@@ -62,6 +62,23 @@ def test_near_duplicates_equal_brute_force(spark, edited_copies, n, percent):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(shingles(t, n)) for i, t in edited_copies}
 
 
+def confirmed(spark, rows):
+    """Components of candidate members (group, node, body) by three-word shingles."""
+    members = spark.createDataFrame(rows, "group long, node long, body string")
+    return {r.node: r.component for r in similar.confirmed_components(members, near_dedup.shingle_hashes(3), 80).collect()}
+
+
+def test_every_pair_of_a_large_group_meets(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP_TEXTS", 16)
+    monkeypatch.setattr(similar, "DELEGATES", 2)
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(40)]
+    pairs = [(1, 2 * i + k, text + " end" * k) for i, text in enumerate(texts) for k in (0, 1)]
+    # another group has one text with many copies, and a pair apart from them
+    copies = [(1000, 1000 + i, f"{texts[0]} copy{i}") for i in range(60)] + [(1000, 2000 + i, f"{texts[1]} copy{i}") for i in range(2)]
+    expected = {2 * i + 1: 2 * i for i in range(40)} | {1000 + i: 1000 for i in range(1, 60)} | {2001: 2000}
+    assert confirmed(spark, pairs + copies) == expected
+
+
 def test_near_duplicates_odd_rows(spark):
     df = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x y z"), (None, None)], "doc_id long, text string")
     kept = near_dedup.find_duplicates(df).where("kept and copy = 0").collect()
