@@ -13,15 +13,17 @@ from pyspark.sql.types import StringType
 from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
 from shopstream.llm.tables import release_shuffles, rows_listed, stored, whole_text
 
-SHINGLE, ROWS = 8, 3
+#: With runs of four characters, lines from 39 characters on stay similar at 80 in 100 if one inner
+#: character differs.  Runs of three make unrelated lines up to half alike.
+SHINGLE, ROWS = 4, 5
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of eight characters, line after line, and how many each line has.
+    """Hashes of all runs of four characters, line after line, and how many each line has.
 
-    Hashes of one character are joined to hashes of two, four and eight.  A line of fewer
-    characters is one run, filled up with zeros.
+    Hashes of one character are joined to hashes of two and four.  A line of fewer characters is
+    one run, filled up with zeros.
     """
     filled = [line.ljust(SHINGLE, "\0") for line in lines]
     sizes = np.fromiter(map(len, filled), np.int64, len(filled))
@@ -32,7 +34,7 @@ def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes ^= hashes >> np.uint64(32)
         hashes *= MIX
         width *= 2
-    # runs that begin in a line's last seven characters reach into the next line
+    # runs that begin in a line's last three characters reach into the next line
     inside = np.ones(len(hashes), bool)
     across = np.cumsum(sizes)[:-1, None] - np.arange(1, SHINGLE)
     inside[across.ravel()] = False
@@ -40,7 +42,7 @@ def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def character_shingles(line: str) -> np.ndarray:
-    """Sorted distinct hashes of the line's runs of eight characters; a shorter line is one shingle."""
+    """Sorted distinct hashes of the line's runs of four characters; a shorter line is one shingle."""
     return np.unique(character_runs([line])[0])
 
 

@@ -113,10 +113,16 @@ def test_short_lines_differ_by_their_last_character(spark):
     assert kept.text.split("\n") == ["abcde", "abcdf", "the", "tha", "abcdefg", "abcdefh", "x"]
 
 
+def test_one_changed_character_inside_a_short_line(spark):
+    lines = ["Please read all 14 pages before noon today", "Please read all 15 pages before noon today", "Please read the notes of our last meeting"]
+    kept = line_dedup.drop_similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert kept.text.split("\n") == [lines[0], lines[2]]
+
+
 def test_signatures_of_many_lines_equal_those_of_each():
     lines = ["a", "seven77", "eight888", "a line of some length " * 9, "long " * 5000, "\U0001f600 ends here"]
     hashes, counts = line_dedup.character_runs(lines)
-    assert counts.tolist() == [max(1, len(line) - 7) for line in lines]
+    assert counts.tolist() == [max(1, len(line) - 3) for line in lines]
     permutations = Permutations(6)
     narrow = lambda values: (values >> np.uint64(32)).astype(np.uint32)
     together = permutations.smallest(narrow(hashes), counts)
