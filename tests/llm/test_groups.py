@@ -79,6 +79,13 @@ def test_every_pair_of_a_large_group_meets(spark, monkeypatch):
     assert confirmed(spark, pairs + copies) == expected
 
 
+def test_few_long_texts_always_meet(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP_BYTES", 1000)
+    texts = [" ".join(f"w{i}x{j}" for j in range(120)) for i in range(30)]
+    rows = [(2 * i, 2 * i + k, text + " end" * k) for i, text in enumerate(texts) for k in (0, 1)]
+    assert confirmed(spark, rows) == {2 * i + 1: 2 * i for i in range(30)}
+
+
 def test_near_duplicates_odd_rows(spark):
     df = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x y z"), (None, None)], "doc_id long, text string")
     kept = near_dedup.find_duplicates(df).where("kept and copy = 0").collect()
