@@ -25,7 +25,7 @@ def shingle_hashes(size: int):
         words = text.encode("utf-8").lower().split()
         if not words:
             return np.empty(0, np.uint64)
-        if len(words) <= size:
+        if len(words) < size:
             return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
         single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         mixed = single[: len(words) - size + 1]

@@ -48,7 +48,7 @@ def edited_copies():
             for _ in range(rng.randrange(4)):
                 copy[rng.randrange(len(copy))] = word()
             rows.append(" ".join(copy))
-    rows += ["", None, "   ", "one", "ONE", "one two", "one  two\n"]
+    rows += ["", None, "   ", "one", "ONE", "one two", "one  two\n", "ha ha ha", "ha ha ha ha", "ho ho ho ho ho", "ho ho ho ho ho ho"]
     rng.shuffle(rows)
     return list(enumerate(rows))
 
