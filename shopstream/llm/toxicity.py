@@ -109,23 +109,26 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, epochs: int
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_bytes: int = 8_000_000, seed: int = 11):
-    """Train on whole texts from ``labelled``: of each class, rows in seeded order up to ``sample_bytes``.
+    """Train on whole texts from ``labelled``: of each class, distinct texts in seeded order up to ``sample_bytes``.
 
-    That bound is the only limit on what training reads; the classes' true shares, counted over
-    all labelled rows, weigh the sample.  Rows without a label are left out.  Without labels of
-    both kinds every text scores the share of toxic labels.
+    That bound is the only limit on what training reads.  A text weighs as much as it has
+    copies, and the classes' true shares, counted over all labelled rows, weigh the sample.
+    Rows without a label are left out.  Without labels of both kinds every text scores the share
+    of toxic labels.
     """
     rows = labelled.select(whole_text(text).alias("text"), (F.col(label) == 1).cast("int").alias("toxic")).where("toxic is not null")
-    rows = rows.withColumn("key", uniform(seed, "text")).withColumn("bytes", F.octet_length("text") + 1)
-    ordered = running_total(stored(rows, "toxicity"), ["toxic"], "key", ["text"], "bytes", slices=256)
+    rows = stored(rows.withColumn("hash", F.xxhash64("text")), "toxicity")
+    texts = rows.groupBy("hash", "toxic").agg(F.count("*").alias("copies"), F.max(F.octet_length("text") + 1).alias("bytes"))
+    ordered = running_total(texts.withColumn("key", uniform(seed, "hash")), ["toxic"], "key", ["hash"], "bytes", slices=256)
+    drawn = stored(ordered.where(F.col("before") < sample_bytes).select("hash", "toxic", "copies"), "toxicity_sample")
     all_rows = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    sample = ordered.where(F.col("before") < sample_bytes).select("text", "toxic").toPandas()
     if len(all_rows) < 2:
         share = 0.5 if not all_rows else 0.999 if 1 in all_rows else 0.001
         return np.full(BUCKETS, np.nan, np.float32), float(np.log(share / (1 - share)))
-    toxic = sample["toxic"].to_numpy()
+    sample = rows.join(F.broadcast(drawn), ["hash", "toxic"]).distinct().toPandas().sort_values(["toxic", "hash"])
+    toxic, copies = sample["toxic"].to_numpy(), sample["copies"].to_numpy()
     share = np.array([all_rows[0], all_rows[1]]) / sum(all_rows.values())
-    weights = (share / np.bincount(toxic, minlength=2) * len(toxic))[toxic].astype(np.float32)
+    weights = ((share / np.bincount(toxic, copies, minlength=2) * len(toxic))[toxic] * copies).astype(np.float32)
     return train(sample["text"].tolist(), toxic, weights)
 
 

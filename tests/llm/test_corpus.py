@@ -59,6 +59,13 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert found[1] > 0.7 and max(found[2], found[3], found[4]) < 0.5
 
 
+def test_copies_of_a_text_train_as_one_heavier_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, weights: list(zip(texts, toxic.tolist(), weights.tolist())))
+    rows = [("often", 1)] * 6 + [("once", 1)] + [("plain", 0)] * 3
+    found = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sorted((text, toxic, round(weight, 5)) for text, toxic, weight in found) == [("often", 1, 1.8), ("once", 1, 0.3), ("plain", 0, 0.9)]
+
+
 def test_language_scores(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("abcdefgh"[(s + j) % 8] for j in range(rng.randrange(30)))) for i in range(200) for s in [rng.randrange(8)]]
