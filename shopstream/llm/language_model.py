@@ -29,7 +29,7 @@ PAIR = np.uint64(0xD6E8FEB86659FD93)
 ONE = np.uint64(1)
 
 ASKED = "part int, block int, asked array<long>, counts array<int>"
-ANSWERED = "part int, block int, counts array<int>, rest array<int>"
+ANSWERED = "part int, block int, counts array<long>, rest array<long>"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_logs double, score double"
 
 
@@ -100,10 +100,9 @@ def answer(fold_blocks: int):
         words = (keys & ONE) == 0
         seen = [total[words].sum(), (total[words] > 0).sum(), (total - rest)[words].sum()]
         places = np.split(at, np.cumsum([len(a) for a in asked])[:-1])
-        none = np.empty(0, np.int32)
-        out = [(key[0], b, total[p].clip(max=2**31 - 1), rest[p].clip(max=2**31 - 1) if b < fold_blocks else none) for b, p in zip(rows["block"], places)]
-        # sums may pass 2**31, so they travel as two halves
-        out.append((key[0], -1, np.array([half for n in seen for half in (n >> 30, n & (1 << 30) - 1)]), none))
+        none = np.empty(0, np.int64)
+        out = [(key[0], b, total[p], rest[p] if b < fold_blocks else none) for b, p in zip(rows["block"], places)]
+        out.append((key[0], -1, np.array(seen), none))
         return pd.DataFrame(out, columns=["part", "block", "counts", "rest"])
 
     return run
@@ -202,9 +201,8 @@ def score_texts(df: DataFrame, trained: Column, identity: str = "doc_id", text:
     asked = blocks.groupBy("block").applyInPandas(ask(parts), ASKED)
     answers = stored(asked.groupBy("part").applyInPandas(answer(fold_blocks), ANSWERED), "language_model")
 
-    halves = [F.sum(F.col("counts")[i].cast("long")) for i in range(6)]
-    found = [n or 0 for n in answers.where("block = -1").agg(*halves).first()]
-    tokens, vocabulary, deleted_tokens = ((found[i] << 30) + found[i + 1] for i in (0, 2, 4))
+    sums = [F.sum(F.col("counts")[i]) for i in range(3)]
+    tokens, vocabulary, deleted_tokens = (n or 0 for n in answers.where("block = -1").agg(*sums).first())
 
     def together(which: Column) -> tuple:
         return blocks.where(which).groupBy("block").cogroup(answers.where(which).groupBy("block"))

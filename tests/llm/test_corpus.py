@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shopstream.llm import language_model, mixing, sharding, toxicity
@@ -84,6 +85,14 @@ def test_language_scores(spark):
     assert language_model.score_texts(df.where("false"), trained).count() == 0
 
 
+def test_counts_above_32_bits_are_whole():
+    most = 2**31 - 1
+    rows = pd.DataFrame({"block": [0, 1, 2], "asked": [np.array([2, 4]), np.array([2]), np.array([2])], "counts": [np.array([most, 1]), np.array([most]), np.array([most])]})
+    found = language_model.answer(1)((0,), rows).set_index("block")
+    assert found["counts"][0].tolist() == [3 * most, 1] and found["rest"][0].tolist() == [2 * most, 0]
+    assert found["counts"][-1].tolist() == [3 * most + 1, 2, most + 1]
+
+
 def test_learned_weights_are_normalised():
     weights = language_model.learn_weights(np.array([5, 4000, 90_000]), np.array([3, 2, 9]), 10)
     assert np.allclose(weights.sum(1), 1)
