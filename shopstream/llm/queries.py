@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, fingerprints, language_model, line_dedup, mixing, near_dedup, pseudonyms, sharding, token_counts, toxicity
-from shopstream.llm.tables import whole_text
+from shopstream.llm import decontamination, fingerprints, language_model, line_dedup, mixing, near_dedup, pseudonyms, sharding, token_counts, toxicity, vector_codes, vector_dedup
+from shopstream.llm.tables import stored, whole_text
 from shopstream.sources.tables import read_table
 
 SHARDS = 24
@@ -99,3 +99,21 @@ def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has in the same or nearly the same words."""
     return line_dedup.drop_similar_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"), percent=80)
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of 0.93 or more."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    return vector_dedup.find_links(vectors, cosine=0.93).select("vec_id", "n_links", "component_id", "kept")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector as four bytes, its squared error, and the summed error of its label."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors)
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    coded = stored(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
