@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.sources.json_feeds import is_one_json_value
+from shopstream.sources.json_feeds import whole_value
 
 from shopstream.operators.actions import valid_actions
 
@@ -36,7 +36,7 @@ def area_level(area: str | Column = "area") -> Column:
 def product_status(extend_info: str | Column = "extend_info") -> Column:
     """Integer ``product_status`` of the JSON attributes; null when absent or unreadable."""
     c = F.col(extend_info) if isinstance(extend_info, str) else extend_info
-    return F.when(is_one_json_value(c), F.from_json(c, "product_status INT").getField("product_status"))
+    return whole_value(c, "struct<product_status:int>").getField("product_status")
 
 
 def status_label(status: Column) -> Column:

@@ -70,14 +70,21 @@ def cumulating_count(
 
 
 def gap_sessions(
-    df: DataFrame, keys: str | Sequence[str], gap: str = "2 seconds", ts_ms: str = "ts_ms", count_name: str = "hit_count"
+    df: DataFrame, keys: str | Sequence[str], gap_ms: int = 2000, ts_ms: str = "ts_ms", count_name: str = "hit_count"
 ) -> DataFrame:
-    """Sessions per key split by inactivity: a row ``gap`` or more after the key's previous
-    row opens a new session, which ends ``gap`` after its last row."""
+    """Sessions per key split by inactivity: a row ``gap_ms`` or more after the key's previous
+    row opens a new session, which ends ``gap_ms`` after its last row."""
+    # Spark joins rows exactly one gap apart, so its gap is a millisecond shorter
+    session = F.session_window(from_epoch_ms(ts_ms), f"{gap_ms - 1} milliseconds")
     return (
-        df.groupBy(*_keys(keys), F.session_window(from_epoch_ms(ts_ms), gap).alias("s"))
+        df.groupBy(*_keys(keys), session.alias("s"))
         .agg(F.count("*").alias(count_name))
-        .select(*_keys(keys), F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), count_name)
+        .select(
+            *_keys(keys),
+            F.col("s.start").alias("session_start"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MILLISECOND")).alias("session_end"),
+            count_name,
+        )
     )
 
 

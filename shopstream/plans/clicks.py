@@ -88,7 +88,7 @@ FROM n GROUP BY user_name, sid
 
 def gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's clicks split into sessions by 2 seconds of inactivity."""
-    return windows.gap_sessions(_hits(spark, base_dir), "user_name", "2 seconds")
+    return windows.gap_sessions(_hits(spark, base_dir), "user_name", 2000)
 
 
 WINDOW_MEAN_TS_SQL = """

@@ -33,27 +33,30 @@ PHONE_KEEP = 4
 PHONE_MASK = "*******"
 
 
-def is_one_json_value(c: Column) -> Column:
-    """Whether the whole text is one JSON value.
+# Only what the JSON standard allows counts.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser stops after the first value and accepts whatever follows, so the text must also
-    parse as the only element of an array and as the value of a field.
+
+def whole_value(c: Column, sql_type: str) -> Column:
+    """The text as one JSON value of that type; null when it is not one value, or of another type.
+
+    The parser stops after the first value and accepts whatever follows, so the text is read as
+    the value of a field, and must also be the only element of an array.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == 1
-    as_field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,string>").isNotNull()
-    return F.coalesce(alone & as_field, F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STRICT)) == 1
+    return F.when(alone, F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), f"v {sql_type}", STRICT).getField("v"))
 
 
 def json_object(col: str | Column) -> Column:
     """The JSON object as a string map; null when the text is not a JSON object."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_one_json_value(c), F.from_json(c, "map<string,string>"))
+    return whole_value(c, "map<string,string>")
 
 
 def json_number(col: str | Column, field: str, sql_type: str) -> Column:
     """A numeric field, null when absent, null, or not a number of that type."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, f"`{field}` {sql_type}").getField(field)
+    return F.from_json(c, f"`{field}` {sql_type}", STRICT).getField(field)
 
 
 def parse_app_logs(lines: DataFrame, body: str = "body") -> DataFrame:

@@ -62,3 +62,24 @@ def test_text_after_a_json_object_makes_it_invalid(spark):
     df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "body string")
     got = {r.body: r.valid for r in df.select("body", json_object("body").isNotNull().alias("valid")).collect()}
     assert got == cases | {None: False}
+
+
+def test_only_standard_json_counts(spark):
+    from shopstream.operators.products import product_status
+    from shopstream.sources.json_feeds import json_number, json_object
+
+    bodies = ['{"a":1}', "{'a':1}", '{"a":NaN}', '{"a":"NaN"}', '{"a":1} {"a":2}', '{"a":1}} x', '{"a":1}]x', "[1]", "5", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select(json_object("body").isNotNull(), json_number("body", "a", "DOUBLE")).collect()
+    assert [r[0] for r in got] == [True, False, False, True] + [False] * 7
+    assert [r[1] for r in got[:4]] == [1.0, None, None, None]
+    statuses = spark.createDataFrame([('{"product_status": 0, "x": []}',), ("{'product_status': 0}",), ('{"x": 1}',)], "j string")
+    assert [r[0] for r in statuses.select(product_status("j")).collect()] == [0, None, None]
+
+
+def test_a_gap_of_exactly_two_seconds_splits_a_session(spark):
+    from shopstream.operators.windows import gap_sessions
+
+    clicks = spark.createDataFrame([("u", t) for t in (1_000, 3_000, 4_999)], "user_name string, ts_ms long")
+    got = gap_sessions(clicks, "user_name").orderBy("session_start").selectExpr("unix_millis(session_start)", "unix_millis(session_end)", "hit_count")
+    assert [tuple(r) for r in got.collect()] == [(1_000, 3_000, 1), (3_000, 6_999, 2)]
