@@ -39,9 +39,9 @@ def normalize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def retract_rows(changes: DataFrame) -> DataFrame:
+def retract_rows(changes: DataFrame, *also: str) -> DataFrame:
     """``(seq, is_add, table_name, row)``: read and create add the after image, delete
-    retracts the before image, update does both."""
+    retracts the before image, update does both.  Columns named in ``also`` are kept."""
     op = F.lower("op")
     before = F.coalesce("before", _empty_image())
     after = F.coalesce("after", _empty_image())
@@ -53,8 +53,8 @@ def retract_rows(changes: DataFrame) -> DataFrame:
         .when(op == "delete", F.array(retract))
         .otherwise(F.array().cast("array<struct<is_add:boolean,row:map<string,string>>>"))
     )
-    return changes.select("seq", _part("topic", 3).alias("table_name"), F.inline(effects)).select(
-        "seq", "is_add", "table_name", "row"
+    return changes.select("seq", *also, _part("topic", 3).alias("table_name"), F.inline(effects)).select(
+        "seq", "is_add", "table_name", "row", *also
     )
 
 

@@ -17,7 +17,7 @@ from shopstream.workspace import job_folder
 # records by broker time into batches this long.
 BATCH_MS = 5000
 
-_PARSED_CTE = r"""
+CLICKS_CTE = r"""
 WITH p AS (
     SELECT *, string_split_regex(regexp_replace(value, '^\s+|\s+$', '', 'g'), ' +') AS parts FROM ad_click_feed
 ),
@@ -43,22 +43,22 @@ listed AS (
 )
 """
 
-AD_CLICK_PARSE_SQL = _PARSED_CTE + """
+AD_CLICK_PARSE_SQL = CLICKS_CTE + """
 SELECT topic, "partition" AS partition, "offset" AS "offset", "timestamp" AS broker_time, epoch_ms(event_ms) AS event_time,
        province, city, user_id, ad_id FROM ok
 """
-AD_USER_DAILY_CLICKS_SQL = _PARSED_CTE + "SELECT * FROM daily"
-AD_BLACKLIST_SQL = _PARSED_CTE + "SELECT * FROM listed"
-UNLISTED_USER_CLICKS_SQL = _PARSED_CTE + "SELECT * FROM daily WHERE user_id NOT IN (SELECT user_id FROM listed)"
-AD_CITY_DAILY_STATS_SQL = _PARSED_CTE + "SELECT date, province, city, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL"
-AD_PROVINCE_TOP_THREE_SQL = _PARSED_CTE + """
+AD_USER_DAILY_CLICKS_SQL = CLICKS_CTE + "SELECT * FROM daily"
+AD_BLACKLIST_SQL = CLICKS_CTE + "SELECT * FROM listed"
+UNLISTED_USER_CLICKS_SQL = CLICKS_CTE + "SELECT * FROM daily WHERE user_id NOT IN (SELECT user_id FROM listed)"
+AD_CITY_DAILY_STATS_SQL = CLICKS_CTE + "SELECT date, province, city, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL"
+AD_PROVINCE_TOP_THREE_SQL = CLICKS_CTE + """
 SELECT date, province, CAST(rank AS INTEGER) AS rank, ad_id, click_count FROM (
     SELECT date, province, ad_id, count(*) AS click_count,
            row_number() OVER (PARTITION BY date, province ORDER BY count(*) DESC, ad_id) AS rank
     FROM clicks GROUP BY date, province, ad_id
 ) WHERE rank <= 3
 """
-AD_CLICK_TREND_SQL = _PARSED_CTE + """
+AD_CLICK_TREND_SQL = CLICKS_CTE + """
 , m AS (SELECT date_trunc('minute', epoch_ms(event_ms)) AS minute, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL)
 SELECT strftime(minute, '%Y-%m-%d') AS date, strftime(minute, '%H') AS hour, strftime(minute, '%M') AS minute,
        ad_id, click_count
