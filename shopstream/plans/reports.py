@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.times import parse_action_time, to_epoch_ms
-from shopstream.operators import activity, ads, journeys
+from shopstream.operators import activity, ads, journeys, recommend
 from shopstream.plans.ads import CLICKS_CTE
 from shopstream.plans.common import DEFAULT_RUN_ID, write_report
 from shopstream.plans.orders import _documents
@@ -153,3 +153,27 @@ def customer_value_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT
     scored = scored.withColumn("last_order_date", F.date_format("last_day", "yyyy-MM-dd"))
     columns = ["user_id", "last_order_date", "orders", "amount_sum", "recency_score", "frequency_score", "amount_score"]
     return _stored(scored.select(*columns), "customer_value", run_id)
+
+
+def product_recommendations_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Ten products for every user who has clicked any, without those they have paid for.
+
+    Each user's last click is kept back at first.  Half of these clicks teach how much a user's own
+    history counts, and the other half tests the lists; the report ``recommendation_quality`` has
+    the share of hits, beside that of a list of the most popular products.  The lists returned
+    are made with all clicks.
+    """
+    events = _stored(recommend.product_actions(read_table(spark, base_dir, "user_actions")), "product_actions", run_id)
+    held = recommend.last_clicks(events)
+    teaching = F.pmod(F.xxhash64("user_id"), F.lit(2)) == 0
+    known = _stored(recommend.counted(events, without=held), "known_actions", run_id)
+    popular = _stored(recommend.popularity(known), "known_popularity", run_id)
+    weight = recommend.learned_weight(known, popular, held.where(teaching))
+    quality = []
+    for name, own in (("own_history", weight), ("popular_only", 1e12)):
+        rate = recommend.hit_rate(recommend.recommend(known, popular, own), held.where(~teaching))
+        quality.append(rate.select(F.lit(name).alias("lists"), F.lit(own).alias("weight"), "users", "hit_rate"))
+    write_report(quality[0].unionByName(quality[1]), "recommendation_quality", run_id)
+    counts = _stored(recommend.counted(events), "all_actions", run_id)
+    popular = _stored(recommend.popularity(counts), "all_popularity", run_id)
+    return _stored(recommend.recommend(counts, popular, weight), "product_recommendations", run_id)
