@@ -9,7 +9,7 @@ from shopstream.operators import ads
 from shopstream.sources import topic
 from shopstream.sources.tables import read_table, stream_table
 from shopstream.streaming import ad_tables
-from shopstream.streaming.ad_monitor import run_ad_monitor
+from shopstream.streaming.ad_monitor import AdMonitorStores, run_ad_monitor
 from shopstream.streaming.runner import run_available
 from shopstream.workspace import job_folder
 
@@ -165,26 +165,31 @@ def offset_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _tables(spark: SparkSession, base_dir: str, run_id: str | None) -> AdMonitorStores:
+    """The stored ad tables, brought up to date; reports with the same ``run_id`` share one read of the topic."""
+    return ad_tables.keep_tables(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_tables", run_id))
+
+
 def user_daily_clicks_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Bring the stored clicks per day, user and ad up to date with the topic; return them."""
-    return ad_tables.user_daily_clicks(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_user_daily_clicks", run_id))
+    """Clicks per day, user and ad, from the stored tables."""
+    return _tables(spark, base_dir, run_id).daily_totals()
 
 
 def blacklist_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Add newly found users to the stored blacklist; return it."""
-    return ad_tables.blacklist(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_blacklist", run_id))
+    """Users with more than 20 clicks on one ad in one day, from the stored tables."""
+    return _tables(spark, base_dir, run_id).listed.log().groupBy("user_id").agg(F.min("first_date").alias("first_date"))
 
 
 def city_daily_stats_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Bring the stored clicks per day, province, city and ad up to date; return them."""
-    return ad_tables.city_daily_stats(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_city_daily_stats", run_id))
+    """Clicks per day, province, city and ad, from the stored tables."""
+    return _tables(spark, base_dir, run_id).city_totals()
 
 
 def province_top_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Replace the stored top three of every day and province with new clicks; return all."""
-    return ad_tables.province_top(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_province_top", run_id))
+    """The three most clicked ads per day and province, from the stored tables."""
+    return _tables(spark, base_dir, run_id).province_ranks()
 
 
 def click_trend_table(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Bring the stored clicks per minute up to date; return the last hour's."""
-    return ad_tables.click_trend(spark, stream_table(spark, base_dir, "ad_click_feed"), job_folder(spark, "ad_click_trend", run_id))
+    """Clicks per ad and minute over the last hour, from the stored tables."""
+    return _tables(spark, base_dir, run_id).minute_trend()

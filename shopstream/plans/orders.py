@@ -74,8 +74,30 @@ def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_feed_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming order feed into the document store; returns the stored documents."""
     messages = stream_table(spark, base_dir, "order_messages", max_files_per_trigger)
-    store = feeds.order_documents_stream(spark, messages, job_folder(spark, "order_feed", run_id))
-    return store.latest(["id"]).select(*[c for c in feeds.ORDER_DOC.fieldNames() if c not in ("recv_ts", "payload")])
+    documents = feeds.order_documents_stream(spark, messages, job_folder(spark, "order_feed", run_id))
+    return documents.select(*[c for c in feeds.ORDER_DOC.fieldNames() if c not in ("recv_ts", "payload")])
+
+
+SALE_DETAIL_SQL = _DOCS_CTE + """
+, o AS (
+    SELECT id AS order_id, payload, amount,
+           CASE WHEN regexp_full_match(json_extract_string(payload, '$.userId'), '[0-9]+')
+                THEN TRY_CAST(json_extract_string(payload, '$.userId') AS BIGINT) END AS user_id
+    FROM docs
+)
+SELECT order_id, o.user_id, u.age AS user_age, u.sex AS user_sex, u.city AS user_city, u.professional AS user_professional,
+       json_extract_string(payload, '$.provinceId') AS province_id, json_extract_string(payload, '$.orderStatus') AS order_status,
+       json_extract_string(payload, '$.paymentWay') AS payment_way, json_extract_string(payload, '$.tradeBody') AS trade_body,
+       amount AS total_amount, strftime(try_strptime(json_extract_string(payload, '$.createTime'), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') AS create_date
+FROM o LEFT JOIN user_profiles u ON o.user_id = u.user_id
+"""
+
+
+def sale_detail_job(spark: SparkSession, base_dir: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming sale details: each order with its buyer's profile, one document per order."""
+    messages = stream_table(spark, base_dir, "order_messages", max_files_per_trigger)
+    profiles = read_table(spark, base_dir, "user_profiles")
+    return feeds.sale_details_stream(spark, messages, profiles, job_folder(spark, "sale_detail", run_id))
 
 
 def order_amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ ORDER_TEXT_FIELDS = {
     "consignee_tel": "consigneeTel",
     "order_status": "orderStatus",
     "payment_way": "paymentWay",
+    "trade_body": "tradeBody",
     "create_time_text": "createTime",
 }
 # Masked phone numbers keep this many leading characters, then this mask.

@@ -1,6 +1,6 @@
 """Live ad-click monitoring as one streaming query.
 
-Each micro-batch: parse clicks (a redelivered value is dropped by streaming de-duplication),
+Each micro-batch: parse clicks (one that was delivered before is dropped),
 drop users listed in earlier batches, add the rest to the daily user-ad counts, list users
 whose daily count on an ad now exceeds the threshold, add city totals, re-rank the province
 top three for the touched provinces, and add per-minute trend counts.
@@ -31,17 +31,30 @@ PROVINCE_TOP = (
     StructType().add("date", "string").add("province", "string").add("rank", "integer")
     .add("ad_id", "long").add("click_count", "long")
 )
+SEEN = (
+    StructType().add("value", "string").add("event_time", "timestamp").add("province", "string").add("city", "string")
+    .add("user_id", "long").add("ad_id", "long").add("date", "string")
+)
 TREND = StructType().add("minute", "timestamp").add("ad_id", "long").add("click_count", "long")
 
 
 class AdMonitorStores:
     def __init__(self, spark: SparkSession, folder: str):
+        self.seen = BatchStore(spark, f"{folder}/clicks", SEEN, ["date"])
         self.daily = BatchStore(spark, f"{folder}/user_daily_clicks", DAILY, ["date"])
         self.listed = BatchStore(spark, f"{folder}/blacklist", LISTED)
         self.city = BatchStore(spark, f"{folder}/city_daily_stats", CITY, ["date"])
         self.province_top = BatchStore(spark, f"{folder}/province_top", PROVINCE_TOP, ["date"])
         self.trend = BatchStore(spark, f"{folder}/minute_trend", TREND)
 
+    def new_clicks(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Valid clicks of the batch that were never delivered before, stored by day.
+
+        Equal messages have equal event times, so the batch is compared only with the days it touches.
+        """
+        clicks = parse_ad_clicks(records, keep_value=True).withColumn("date", F.date_format("event_time", "yyyy-MM-dd"))
+        return self.seen.add_unseen(clicks, batch_id, ["value"])
+
     def daily_totals(self, before: int | None = None, where=None) -> DataFrame:
         return self.daily.totals(["date", "user_id", "ad_id"], "click_count", before, where)
 
@@ -70,7 +83,7 @@ class AdMonitorStores:
 
 
 def process_batch(stores: AdMonitorStores, clicks: DataFrame, batch_id: int, threshold: int) -> None:
-    clicks = clicks.withColumn("date", F.date_format("event_time", "yyyy-MM-dd")).persist()
+    clicks = stores.new_clicks(clicks, batch_id).persist()
     try:
         listed = stores.blacklist(before=batch_id)
         kept = clicks.join(listed.select("user_id"), "user_id", "left_anti")
@@ -111,9 +124,8 @@ def run_ad_monitor(
 ) -> AdMonitorStores:
     """Run the monitor over every record available in the ``feed`` stream."""
     stores = AdMonitorStores(spark, folder)
-    clicks = parse_ad_clicks(feed, keep_value=True).dropDuplicates(["value"]).drop("value")
     run_available(
-        clicks,
+        feed,
         f"{folder}/_checkpoint",
         process=lambda df, batch_id: process_batch(stores, df, batch_id, threshold),
         name=None,

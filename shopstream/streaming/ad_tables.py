@@ -1,7 +1,7 @@
 """Stored ad-click tables that count every valid click, however late and whoever made it.
 
-Each table is kept by its own streaming query.  A click that the topic delivers again counts
-once, in whichever batch it comes.  Counts are stored per batch and added up on reading, so a
+One streaming query reads the topic and keeps all tables.  A click that the topic delivers again
+counts once, in whichever batch it comes.  Counts are stored per batch and added up on reading, so a
 batch replayed after a restart replaces its own rows and adds nothing.
 """
 
@@ -13,64 +13,30 @@ from pyspark.sql import functions as F
 from shopstream.operators import ads
 from shopstream.streaming.ad_monitor import AdMonitorStores
 from shopstream.streaming.runner import run_available
-from shopstream.streaming.store import BATCH
 
 
-def user_daily_clicks(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
-    """Clicks per day, user and ad."""
-    tables = AdMonitorStores(spark, folder)
-    run_available(
-        ads.distinct_clicks(feed), f"{folder}/_checkpoint", process=lambda b, i: tables.daily.write(ads.user_daily_clicks(b), i)
-    )
-    return tables.daily_totals()
-
+def keep_tables(spark: SparkSession, feed: DataFrame, folder: str, threshold: int = ads.BLACKLIST_THRESHOLD, top: int = 3) -> AdMonitorStores:
+    """Bring all tables up to date with the topic.
 
-def blacklist(spark: SparkSession, feed: DataFrame, folder: str, threshold: int = ads.BLACKLIST_THRESHOLD) -> DataFrame:
-    """Users with more than ``threshold`` clicks on one ad in one day; nobody leaves the list.
-
-    A batch looks only at the users and days it has clicks of.  Late clicks can move a listed
-    user's first day to an earlier one.
+    Totals for the blacklist and the rankings are read only for the days a batch has clicks of.
+    Nobody leaves the blacklist, but late clicks can move a user's first day to an earlier one.
     """
     tables = AdMonitorStores(spark, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tables.daily.write(ads.user_daily_clicks(batch), batch_id)
-        touched = tables.daily.log(where=F.col(BATCH) == batch_id).select("date", "user_id")
-        totals = tables.daily_totals(before=batch_id + 1).join(touched, ["date", "user_id"], "left_semi")
+        clicks = tables.new_clicks(batch, batch_id).persist()
+        tables.daily.write(ads.user_daily_clicks(clicks), batch_id)
+        tables.city.write(ads.city_daily_stats(clicks), batch_id)
+        minute = F.date_trunc("minute", "event_time").alias("minute")
+        tables.trend.write(clicks.groupBy(minute, "ad_id").agg(F.count("*").alias("click_count")), batch_id)
+        # at most as many days as the batch covers
+        days = F.col("date").isin([r[0] for r in clicks.select("date").distinct().collect()])
+        users, places = clicks.select("date", "user_id").distinct(), clicks.select("date", "province").distinct()
+        totals = tables.daily_totals(batch_id + 1, days).join(users, ["date", "user_id"], "left_semi")
         tables.listed.write(ads.blacklist(totals, threshold).withColumn("listed_batch", F.lit(batch_id).cast("long")), batch_id)
+        totals = tables.city.totals(["date", "province", "city", "ad_id"], "click_count", batch_id + 1, days)
+        tables.province_top.write(ads.province_top(totals.join(places, ["date", "province"], "left_semi"), top), batch_id)
+        clicks.unpersist()
 
-    run_available(ads.distinct_clicks(feed), f"{folder}/_checkpoint", process=process)
-    return tables.listed.log().groupBy("user_id").agg(F.min("first_date").alias("first_date"))
-
-
-def city_daily_stats(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
-    """Clicks per day, province, city and ad."""
-    tables = AdMonitorStores(spark, folder)
-    run_available(
-        ads.distinct_clicks(feed), f"{folder}/_checkpoint", process=lambda b, i: tables.city.write(ads.city_daily_stats(b), i)
-    )
-    return tables.city_totals()
-
-
-def province_top(spark: SparkSession, feed: DataFrame, folder: str, n: int = 3) -> DataFrame:
-    """The most clicked ads per day and province; a batch replaces the rankings it has clicks of."""
-    tables = AdMonitorStores(spark, folder)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tables.city.write(ads.city_daily_stats(batch), batch_id)
-        touched = tables.city.log(where=F.col(BATCH) == batch_id).select("date", "province")
-        totals = tables.city.totals(["date", "province", "city", "ad_id"], "click_count", before=batch_id + 1)
-        tables.province_top.write(ads.province_top(totals.join(touched, ["date", "province"], "left_semi"), n), batch_id)
-
-    run_available(ads.distinct_clicks(feed), f"{folder}/_checkpoint", process=process)
-    return tables.province_ranks()
-
-
-def click_trend(spark: SparkSession, feed: DataFrame, folder: str, span_minutes: int = 60) -> DataFrame:
-    """Clicks per ad and minute over the minutes that end with the latest click's."""
-    tables = AdMonitorStores(spark, folder)
-    counts = lambda clicks: clicks.groupBy(F.date_trunc("minute", "event_time").alias("minute"), "ad_id").agg(
-        F.count("*").alias("click_count")
-    )
-    run_available(ads.distinct_clicks(feed), f"{folder}/_checkpoint", process=lambda b, i: tables.trend.write(counts(b), i))
-    return tables.minute_trend(span_minutes)
+    run_available(feed, f"{folder}/_checkpoint", process=process)
+    return tables

@@ -14,6 +14,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from shopstream.operators import activity, cdc
 from shopstream.sources import json_feeds
+from shopstream.streaming import sinks
 from shopstream.streaming.runner import run_available
 from shopstream.streaming.store import BatchStore
 
@@ -82,27 +83,55 @@ def newest_per_order(docs: DataFrame) -> DataFrame:
     return docs.groupBy("id").agg(newest.alias("_d")).select("id", *[F.col(f"_d.{c}").alias(c) for c in fields])
 
 
-def order_documents_stream(spark: SparkSession, messages: DataFrame, folder: str) -> BatchStore:
-    """Parse and mask the order feed into a document store, one document per order id.
+def order_documents_stream(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """Parse and mask the order feed into stored documents, one per order id.
 
-    Malformed messages are set aside in a quarantine folder.  Each batch merges its newest
-    document per id with the stored one for the ids it touches, so an older message that
-    arrives late never replaces a newer document.
+    Malformed messages are set aside in a quarantine folder.  Each batch adds its newest document
+    per id and readers take the newest of all batches, so an older message that arrives late never
+    replaces a newer document.
     """
     store = BatchStore(spark, f"{folder}/documents", ORDER_DOC)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            json_feeds.malformed_orders(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
-            docs = newest_per_order(json_feeds.order_document(json_feeds.parse_orders(batch)).select(*ORDER_DOC.fieldNames()))
-            stored = store.latest(["id"], before=batch_id).join(docs.select("id"), "id", "left_semi")
-            store.write(newest_per_order(docs.unionByName(stored)), batch_id)
-        finally:
-            batch.unpersist()
+        json_feeds.malformed_orders(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+        store.write(newest_per_order(json_feeds.order_document(json_feeds.parse_orders(batch)).select(*ORDER_DOC.fieldNames())), batch_id)
 
     run_available(messages, f"{folder}/_checkpoint", process=process)
-    return store
+    return newest_per_order(store.log().select(*ORDER_DOC.fieldNames()))
+
+
+SALE_DETAIL = (
+    StructType()
+    .add("order_id", "string").add("user_id", "long").add("user_age", "integer").add("user_sex", "string")
+    .add("user_city", "string").add("user_professional", "string").add("province_id", "string")
+    .add("order_status", "string").add("payment_way", "string").add("trade_body", "string")
+    .add("total_amount", "double").add("create_date", "string").add("recv_ts", "timestamp").add("payload", "string")
+)
+
+
+def sale_details_stream(spark: SparkSession, messages: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
+    """Orders with their buyer's profile, stored as one document per order id.
+
+    Malformed messages are set aside.  Within a batch only the newest message of an order is joined
+    to ``profiles``; how, is left to Spark, which knows the size of both.  Readers take the newest
+    document of all batches.  Orders of unknown buyers stay, without a profile.
+    """
+    store = BatchStore(spark, f"{folder}/documents", SALE_DETAIL)
+    buyers = profiles.select(
+        "user_id", F.col("age").alias("user_age"), F.col("sex").alias("user_sex"), F.col("city").alias("user_city"),
+        F.col("professional").alias("user_professional"),
+    )
+    newest = lambda orders: sinks.newest(orders, ["order_id"], ["recv_ts", "payload"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        json_feeds.malformed_orders(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+        orders = json_feeds.order_document(json_feeds.parse_orders(batch)).withColumnRenamed("id", "order_id")
+        digits = F.when(F.col("user_id").rlike("^[0-9]+$"), F.col("user_id").try_cast("bigint"))
+        orders = orders.withColumn("user_id", digits).select([c for c in SALE_DETAIL.fieldNames() if c == "user_id" or not c.startswith("user_")])
+        store.write(newest(orders).join(buyers, "user_id", "left"), batch_id)
+
+    run_available(messages, f"{folder}/_checkpoint", process=process)
+    return newest(store.log().select(*SALE_DETAIL.fieldNames())).drop("recv_ts", "payload")
 
 
 NORMALIZED = (
@@ -113,22 +142,24 @@ NORMALIZED = (
 )
 
 
+#: Sequence numbers of one folder of captured changes.
+SEQ_RANGE = 1_000_000
+
+
 def capture_changes(spark: SparkSession, changes: DataFrame, folder: str) -> DataFrame:
-    """Normalise change envelopes exactly once: a redelivered sequence number is dropped by
-    streaming de-duplication, and each batch's messages go to a folder keyed by batch id.
-    Writes the messages as keyed JSON (the output topic) and as a table; returns the table."""
-    normalized = cdc.normalize_changes(cdc.distinct_changes(changes))
+    """Normalise change envelopes exactly once.  Writes the messages as keyed JSON (the output topic)
+    and as a table; returns the table.
+
+    A change that is delivered again adds nothing: each batch is compared with the stored changes of
+    the ranges of sequence numbers it touches, so no state grows with the feed.
+    """
+    stored = BatchStore(spark, f"{folder}/changes", StructType(list(NORMALIZED.fields)).add("seq_range", "long"), ["seq_range"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            messages = batch.select(
-                F.col("seq").cast("string").alias("key"), F.to_json(F.struct(*NORMALIZED.fieldNames())).alias("value")
-            )
-            messages.write.mode("overwrite").json(f"{folder}/topic/batch_id={batch_id}")
-            batch.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        rows = cdc.normalize_changes(batch).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
+        fresh = stored.add_unseen(rows, batch_id, ["seq"])
+        message = F.to_json(F.struct(*NORMALIZED.fieldNames())).alias("value")
+        fresh.select(F.col("seq").cast("string").alias("key"), message).write.mode("overwrite").json(f"{folder}/topic/batch_id={batch_id}")
 
-    run_available(normalized, f"{folder}/_checkpoint", process=process)
-    return spark.read.parquet(f"{folder}/changes").select(*NORMALIZED.fieldNames())
+    run_available(changes, f"{folder}/_checkpoint", process=process)
+    return stored.log().select(*NORMALIZED.fieldNames())

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.streaming.store import BatchStore
-
 # CSV trims blanks around fields by default; landed text must keep them.
 KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -44,22 +42,16 @@ def land_files(
         writer.format(fmt).save(f"{folder}/{fmt}/batch_id={batch_id}")
 
 
-def upsert_newest(store: BatchStore, batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep, per key, the row that is last in ``order`` among the stored row and the batch.
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is last in ``order``.
 
-    Only the keys the batch touches are read back and rewritten; a late row that is older
-    than the stored one changes nothing.
+    A keyed store writes each batch's newest rows and readers take the newest of all batches.  So a
+    batch reads nothing back, and a late row that is older than a stored one changes nothing.
     """
     keys = list(keys)
-    values = [c for c in store.schema.fieldNames() if c not in keys]
-    newest = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order]))
-
-    def fold(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
-
-    incoming = fold(batch.select(*store.schema.fieldNames()))
-    stored = store.latest(keys, before=batch_id).join(incoming.select(*keys), keys, "left_semi")
-    store.write(fold(incoming.unionByName(stored)), batch_id)
+    values = [c for c in rows.columns if c not in keys]
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_r")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_r.*").select(*rows.columns)
 
 
 def publish(batch: DataFrame, batch_id: int, folder: str) -> None:

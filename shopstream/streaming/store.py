@@ -54,6 +54,21 @@ class BatchStore:
         rows = rows if before is None else rows.where(F.col(BATCH) < before)
         return rows if where is None else rows.where(where)
 
+    def add_unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """Store and return the rows whose ``keys`` no earlier row had, in this batch or before.
+
+        Rows with equal keys must share the store's partition (their day, for example), so a batch is
+        compared only with the partitions it touches.
+        """
+        part = self.partition_by[0]
+        rows = rows.dropDuplicates(list(keys)).persist()
+        # days or ranges: bounded by what one batch covers
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        known = self.log(before=batch_id, where=F.col(part).isin(parts)).select(*keys)
+        self.write(rows.join(known, list(keys), "left_anti"), batch_id)
+        rows.unpersist()
+        return self.log(where=F.col(BATCH) == batch_id).select(*self.schema.fieldNames())
+
     def latest(self, keys: Sequence[str], before: int | None = None, where: Column | None = None) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in keys]
         newest = F.max_by(F.struct(DELETED, *values), F.col(BATCH))

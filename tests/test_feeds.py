@@ -83,3 +83,25 @@ def test_a_gap_of_exactly_two_seconds_splits_a_session(spark):
     clicks = spark.createDataFrame([("u", t) for t in (1_000, 3_000, 4_999)], "user_name string, ts_ms long")
     got = gap_sessions(clicks, "user_name").orderBy("session_start").selectExpr("unix_millis(session_start)", "unix_millis(session_end)", "hit_count")
     assert [tuple(r) for r in got.collect()] == [(1_000, 3_000, 1), (3_000, 6_999, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sale_details_match_sql(spark, data_root, folder):
+    from shopstream.plans import orders
+
+    assert_same(orders.sale_detail_job(spark, f"{data_root}/{folder}"), duck(f"{data_root}/{folder}"), orders.SALE_DETAIL_SQL)
+
+
+def test_an_older_message_never_replaces_a_newer_order(spark, tmp_path):
+    """Made-up orders in two files; the second brings an older state of order 1."""
+    from shopstream.streaming.feeds import sale_details_stream
+
+    profiles = spark.createDataFrame([(7, 30, "male", "Oslo", None)], "user_id long, age int, sex string, city string, professional string")
+    body = '{"id":"%s","userId":"%s","orderStatus":"%s"}'
+    for rows in ([(20, body % (1, 7, "paid")), (20, "{")], [(10, body % (1, 7, "new")), (10, body % (2, "x7", "new"))]):
+        df = spark.createDataFrame(rows, "s long, payload string").selectExpr("timestamp_seconds(s) AS recv_ts", "payload")
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema("recv_ts timestamp, payload string").parquet(str(tmp_path / "in"))
+        found = sale_details_stream(spark, stream, profiles, str(tmp_path / "job"))
+    got = [(r.order_id, r.user_id, r.user_city, r.order_status) for r in found.orderBy("order_id").collect()]
+    assert got == [("1", 7, "Oslo", "paid"), ("2", None, None, "new")]

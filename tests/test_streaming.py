@@ -65,8 +65,7 @@ def test_order_documents_keep_newest(spark, sf_mid):
     schema = spark.read.parquet(src).schema
     folder, _ = split_table(src, 3, shuffle_seed=2)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    store = feeds.order_documents_stream(spark, stream_of(spark, folder, schema), out)
-    got = store.latest(["id"])
+    got = feeds.order_documents_stream(spark, stream_of(spark, folder, schema), out)
     from shopstream.sources import json_feeds
 
     msgs = spark.read.parquet(src)
