@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     third = F.crc32(F.col("doc_id").cast("string")) % 3
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(documents.where(third != 1).join(labels, "doc_id"))
+    model = toxicity.fit(documents.where(third != 1), labels)
     return toxicity.score(documents, model).select(
         "doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
@@ -89,10 +90,10 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms of the same format.
 
-    The key is the session setting ``spark.shopstream.pseudonymKey``; set it for data that
-    leaves the house.
+    The key is the session setting ``spark.shopstream.pseudonymKey``.  Without one a random key is
+    drawn: pseudonyms then agree within this result, and with no other.
     """
-    key = spark.conf.get("spark.shopstream.pseudonymKey", "shopstream")
+    key = spark.conf.get("spark.shopstream.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -11,6 +11,10 @@ from shopstream.workspace import job_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Stored tables of this process that are still there.
+MADE: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
@@ -19,10 +23,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_folder(spark, f"llm/{name}")
+    MADE.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(spark: SparkSession, keep: int = 0) -> None:
+    """Delete the tables that ``stored`` has written in this process, but for the last ``keep``.
+
+    Results that still read them fail afterwards, so write those first.
+    """
+    while len(MADE) > keep:
+        path = spark._jvm.org.apache.hadoop.fs.Path(MADE.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete a query's shuffle files when it ends, not when the driver collects garbage.
 

@@ -108,28 +108,65 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, epochs: int
     return slope, float(bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_bytes: int = 8_000_000, seed: int = 11):
-    """Train on whole texts from ``labelled``: of each class, distinct texts in seeded order up to ``sample_bytes``.
+def sample_weights(sample: pd.DataFrame, all_rows: dict[int, int]) -> np.ndarray:
+    """Weights of the sampled texts that restore their copies and the classes' true shares."""
+    toxic, copies = sample["toxic"].to_numpy(), sample["copies"].to_numpy()
+    share = np.array([all_rows[0], all_rows[1]]) / sum(all_rows.values())
+    return ((share / np.bincount(toxic, copies, minlength=2) * len(toxic))[toxic] * copies).astype(np.float32)
+
+
+def trained(all_rows: dict[int, int]):
+    def run(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values(["toxic", "hash"])
+        slope, bias = train(sample["text"].tolist(), sample["toxic"].to_numpy(), sample_weights(sample, all_rows))
+        return pd.DataFrame({"slope": [slope.tobytes()], "bias": [bias]})
+
+    return run
+
+
+def draw(
+    documents: DataFrame, labels: DataFrame, identity: str, text: str, label: str, sample_bytes: int, seed: int = 11
+) -> tuple[DataFrame, dict[int, int]]:
+    """Distinct texts (hash, text, toxic, copies) of both classes, and the number of all rows of each.
+
+    The sample is drawn from hashes and sizes, so only its own texts move.
+    """
+    body = whole_text(text)
+    sized = documents.select(F.col(identity).alias("id"), F.xxhash64(body).alias("hash"), (F.octet_length(body) + 1).alias("bytes"))
+    marks = labels.select(F.col(identity).alias("id"), (F.col(label) == 1).cast("int").alias("toxic")).where("toxic is not null")
+    rows = stored(sized.join(marks, "id"), "toxicity")
+    texts = rows.groupBy("hash", "toxic").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"), F.min("id").alias("id"))
+    ordered = running_total(texts.withColumn("key", uniform(seed, "hash")), ["toxic"], "key", ["hash"], "bytes", slices=256)
+    drawn = stored(ordered.where(F.col("before") < sample_bytes).select("id", "hash", "toxic", "copies"), "toxicity_sample")
+    # ids may repeat, so the hash tells which text is meant; the drawn rows are no more than the sample has bytes
+    whole = documents.select(F.col(identity).alias("id"), body.alias("text"), F.xxhash64(body).alias("hash"))
+    sample = whole.join(F.broadcast(drawn), ["id", "hash"]).drop("id").dropDuplicates(["hash", "toxic"])
+    return sample, {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+
+
+def fit(
+    documents: DataFrame,
+    labels: DataFrame,
+    identity: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    sample_bytes: int = 8_000_000,
+):
+    """Train on whole texts of labelled documents: of each class, distinct texts in seeded order up to ``sample_bytes``.
 
     That bound is the only limit on what training reads.  A text weighs as much as it has
     copies, and the classes' true shares, counted over all labelled rows, weigh the sample.
-    Rows without a label are left out.  Without labels of both kinds every text scores the share
-    of toxic labels.
+    Rows without an id or a label are left out.  Without labels of both kinds every text scores the
+    share of toxic labels.
+
+    One task trains on the sample and returns the weights.
     """
-    rows = labelled.select(whole_text(text).alias("text"), (F.col(label) == 1).cast("int").alias("toxic")).where("toxic is not null")
-    rows = stored(rows.withColumn("hash", F.xxhash64("text")), "toxicity")
-    texts = rows.groupBy("hash", "toxic").agg(F.count("*").alias("copies"), F.max(F.octet_length("text") + 1).alias("bytes"))
-    ordered = running_total(texts.withColumn("key", uniform(seed, "hash")), ["toxic"], "key", ["hash"], "bytes", slices=256)
-    drawn = stored(ordered.where(F.col("before") < sample_bytes).select("hash", "toxic", "copies"), "toxicity_sample")
-    all_rows = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sample, all_rows = draw(documents, labels, identity, text, label, sample_bytes)
     if len(all_rows) < 2:
         share = 0.5 if not all_rows else 0.999 if 1 in all_rows else 0.001
         return np.full(BUCKETS, np.nan, np.float32), float(np.log(share / (1 - share)))
-    sample = rows.join(F.broadcast(drawn), ["hash", "toxic"]).distinct().toPandas().sort_values(["toxic", "hash"])
-    toxic, copies = sample["toxic"].to_numpy(), sample["copies"].to_numpy()
-    share = np.array([all_rows[0], all_rows[1]]) / sum(all_rows.values())
-    weights = ((share / np.bincount(toxic, copies, minlength=2) * len(toxic))[toxic] * copies).astype(np.float32)
-    return train(sample["text"].tolist(), toxic, weights)
+    model = sample.groupBy(F.lit(0).alias("all")).applyInPandas(trained(all_rows), "slope binary, bias double").first()
+    return np.frombuffer(model["slope"], np.float32), model["bias"]
 
 
 class WordSlopes(dict):

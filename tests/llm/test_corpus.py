@@ -54,17 +54,29 @@ def test_toxicity_finds_unseen_misspellings(spark):
     plain = ["".join(rng.choices("aeioubcdmn", k=6)) for _ in range(300)]
     texts = [" ".join(rng.choices(plain, k=40) + (["grumplet" + rng.choice(["s", "er", ""])] if i % 4 == 0 else [])) for i in range(400)]
     rows = [(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)] + [(900, None, 0), (901, "x", None)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     new = [(1, " ".join(plain[:50]) + " grumpletzz"), (2, " ".join(plain[100:160])), (3, None), (4, "")]
     found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert found[1] > 0.7 and max(found[2], found[3], found[4]) < 0.5
 
 
-def test_copies_of_a_text_train_as_one_heavier_text(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, weights: list(zip(texts, toxic.tolist(), weights.tolist())))
+def test_copies_of_a_text_train_as_one_heavier_text(spark):
     rows = [("often", 1)] * 6 + [("once", 1)] + [("plain", 0)] * 3
-    found = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
-    assert sorted((text, toxic, round(weight, 5)) for text, toxic, weight in found) == [("often", 1, 1.8), ("once", 1, 0.3), ("plain", 0, 0.9)]
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    sample, all_rows = toxicity.draw(labelled.drop("toxic"), labelled.drop("text"), "doc_id", "text", "toxic", 1000)
+    sample = sample.toPandas()
+    weights = toxicity.sample_weights(sample, all_rows).tolist()
+    found = sorted((text, toxic, round(weight, 5)) for text, toxic, weight in zip(sample["text"], sample["toxic"], weights))
+    assert found == [("often", 1, 1.8), ("once", 1, 0.3), ("plain", 0, 0.9)]
+
+
+def test_toxicity_without_labels_or_texts(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.fit(*nothing)
+    some = spark.createDataFrame([(1, "a"), (None, None)], "doc_id long, text string")
+    assert [r.score for r in toxicity.score(some, model).collect()] == [0.5, 0.5]
+    assert toxicity.score(nothing[0], model).count() == 0
 
 
 def test_language_scores(spark):
