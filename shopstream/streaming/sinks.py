@@ -1,5 +1,4 @@
-"""Streaming sinks: buffered delivery, rolling file landing, keyed latest-row stores, and
-message topics laid out as files.
+"""Streaming sinks: buffered delivery, keyed latest-row stores, and message topics laid out as files.
 
 All of them write inside ``foreachBatch`` to a folder named by batch id, so a batch that
 is replayed after a restart overwrites its own output instead of adding to it.
@@ -12,36 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# CSV trims blanks around fields by default; landed text must keep them.
-KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 def deliver_in_batches(batch: DataFrame, batch_id: int, folder: str, size: int = 10) -> None:
     """Deliver one micro-batch as files of at most ``size`` rows; the last may be short."""
     batch.write.mode("overwrite").option("maxRecordsPerFile", size).parquet(f"{folder}/batch_id={batch_id}")
 
 
-def land_files(
-    batch: DataFrame,
-    batch_id: int,
-    folder: str,
-    formats: Sequence[str] = ("text", "csv", "parquet"),
-    max_records_per_file: int | None = None,
-) -> None:
-    """Land one micro-batch in each format.  Files roll when a batch ends (the trigger
-    interval rolls by time) and at ``max_records_per_file`` rows (rolling by size)."""
-    for fmt in formats:
-        writer_df = batch
-        if fmt == "text":
-            writer_df = batch.select(F.to_csv(F.struct(*batch.columns), KEEP_BLANKS).alias("value"))
-        writer = writer_df.write.mode("overwrite")
-        if fmt == "csv":
-            writer = writer.options(**KEEP_BLANKS)
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.format(fmt).save(f"{folder}/{fmt}/batch_id={batch_id}")
-
-
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is last in ``order``.
 
