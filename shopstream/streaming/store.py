@@ -37,10 +37,10 @@ class BatchStore:
 
     def write(self, df: DataFrame, batch_id: int, deleted: bool = False) -> None:
         rows = df.select(*self.schema.fieldNames()).withColumn(DELETED, F.lit(deleted))
-        writer = rows.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+            # few files for each partition, however many tasks the batch has
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
     def log(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """Every stored row with its batch id (and tombstone flag)."""
