@@ -86,3 +86,24 @@ def clean_clicks_by_batch(clicks: DataFrame, batch: str = "batch_id", threshold:
     return kept.groupBy("date", "user_id", "ad_id").agg(
         F.sum("_n").alias("click_count"), F.first("listed_batch").alias("listed_batch")
     )
+
+
+def reach_days(clicks: DataFrame, precision: int = 14) -> DataFrame:
+    """Per ad and day: clicks, and a sketch of the users who made them (``HyperLogLog``).
+
+    Sketches of different days can be united, so this table gives the users of any span without
+    the clicks.  With a precision of 14 a sketch has 16 KB at most and is off by about 0.8 percent.
+    """
+    return clicks.groupBy("ad_id", "date").agg(F.count("*").alias("clicks"), F.hll_sketch_agg("user_id", precision).alias("users"))
+
+
+def span_reach(days: DataFrame) -> DataFrame:
+    """Clicks and distinct users of every ad for each span between two of its days.
+
+    From each first day on, the sketches are united one after another, so a span costs one union.
+    """
+    starts = days.select("ad_id", F.col("date").alias("from_date"))
+    spans = starts.join(days.withColumnRenamed("date", "to_date"), "ad_id").where("from_date <= to_date")
+    so_far = Window.partitionBy("ad_id", "from_date").orderBy("to_date").rowsBetween(Window.unboundedPreceding, 0)
+    united = F.hll_sketch_estimate(F.hll_union_agg("users").over(so_far))
+    return spans.select("ad_id", "from_date", "to_date", F.sum("clicks").over(so_far).alias("clicks"), united.alias("reach"))

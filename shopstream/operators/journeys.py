@@ -156,3 +156,20 @@ def area_levels(actions: DataFrame, cities: DataFrame) -> DataFrame:
     )
     level: Column = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("g").cast("int"))
     return found.where("visits > 0").select(level.alias("level"), "date", "area", "visits", "users", *counts)
+
+
+def search_follow_ups(actions: DataFrame) -> DataFrame:
+    """Per search keyword: searches, visits, and the visits that clicked, ordered or paid afterwards.
+
+    ``actions`` have the parsed time in ``ts``.  A keyword's case and outer blanks don't matter.  An
+    action follows a search if a visit's last one is not before its first search for the keyword,
+    so both sides are small per visit before they meet.  Searches without a visit only count as such.
+    """
+    kinds = {"click": F.col("click_product_id") != -1, "order": F.col("order_product_ids").isNotNull(), "pay": F.col("pay_product_ids").isNotNull()}
+    last = actions.groupBy("session_id").agg(*[F.max(F.when(c, F.col("ts"))).alias(f"last_{k}") for k, c in kinds.items()])
+    searches = actions.withColumn("keyword", F.lower(F.trim("search_keyword"))).where("keyword <> ''")
+    searches = searches.groupBy("keyword", "session_id").agg(F.count("*").alias("searches"), F.min("ts").alias("first_search"))
+    followed = [F.count_if(F.col(f"last_{k}") >= F.col("first_search")).alias(f"{k}_visits") for k in kinds]
+    report = searches.join(last, "session_id", "left").groupBy("keyword")
+    report = report.agg(F.sum("searches").alias("searches"), F.count("session_id").alias("visits"), *followed)
+    return report.withColumn("pay_rate", F.try_divide("pay_visits", "visits"))

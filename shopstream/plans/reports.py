@@ -1,12 +1,16 @@
-"""Stored reports over more than one day or table: ad effect, baskets, retention, customer value, areas."""
+"""Stored reports over more than one day or table: ad effect and reach, baskets, retention, customer value,
+areas, searches, identities, payment forecasts and the audit of the action log."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.times import parse_action_time, to_epoch_ms
-from shopstream.operators import activity, ads, journeys, recommend
+from shopstream.operators import activity, ads, audit, forecast, identity, journeys, recommend
+from shopstream.operators.actions import valid_actions
 from shopstream.plans.ads import CLICKS_CTE
 from shopstream.plans.common import DEFAULT_RUN_ID, write_report
 from shopstream.plans.orders import _documents
@@ -177,3 +181,108 @@ def product_recommendations_job(spark: SparkSession, base_dir: str, run_id: str
     counts = _stored(recommend.counted(events), "all_actions", run_id)
     popular = _stored(recommend.popularity(counts), "all_popularity", run_id)
     return _stored(recommend.recommend(counts, popular, weight), "product_recommendations", run_id)
+
+
+SEARCH_REPORT_SQL = """
+WITH a AS (SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts FROM user_actions),
+ok AS (SELECT *, lower(trim(search_keyword, ' ')) AS keyword FROM a WHERE ts IS NOT NULL),
+s AS (SELECT keyword, session_id, count(*) AS n, min(ts) AS first_search FROM ok WHERE keyword <> '' GROUP BY ALL),
+v AS (
+    SELECT s.keyword, s.session_id, s.n, bool_or(a.click_product_id <> -1) AS clicked,
+           bool_or(a.order_product_ids IS NOT NULL) AS ordered, bool_or(a.pay_product_ids IS NOT NULL) AS paid
+    FROM s LEFT JOIN ok a ON a.session_id = s.session_id AND a.ts >= s.first_search GROUP BY ALL
+)
+SELECT keyword, sum(n) AS searches, count(session_id) AS visits, count(*) FILTER (WHERE clicked) AS click_visits,
+       count(*) FILTER (WHERE ordered) AS order_visits, count(*) FILTER (WHERE paid) AS pay_visits,
+       count(*) FILTER (WHERE paid) / nullif(count(session_id), 0) AS pay_rate
+FROM v GROUP BY keyword
+"""
+
+
+def search_report_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """What visitors search for, and how often a click, an order or a payment follows in the visit."""
+    actions = valid_actions(read_table(spark, base_dir, "user_actions"))
+    return _stored(journeys.search_follow_ups(actions), "search_report", run_id)
+
+
+ACTION_AUDIT_SQL = """
+WITH a AS (
+    SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NULL AS bad_time,
+           row_number() OVER (PARTITION BY date, user_id, session_id, page_id, action_time, search_keyword, click_category_id, click_product_id,
+                              order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id) > 1 AS repeated,
+           min(user_id) OVER (PARTITION BY session_id) < max(user_id) OVER (PARTITION BY session_id) AND session_id IS NOT NULL AS mixed,
+           CAST(search_keyword IS NOT NULL AS INT) + CAST(click_category_id IS DISTINCT FROM -1 AS INT)
+           + CAST(order_category_ids IS NOT NULL AS INT) + CAST(pay_category_ids IS NOT NULL AS INT) AS kinds
+    FROM user_actions
+)
+SELECT 'bad_time' AS check_name, count(*) AS checked_rows, count(*) FILTER (WHERE bad_time) AS failed_rows FROM a
+UNION ALL SELECT 'repeated_row', count(*), count(*) FILTER (WHERE repeated) FROM a
+UNION ALL SELECT 'mixed_visit', count(*), count(*) FILTER (WHERE mixed) FROM a
+UNION ALL SELECT 'mixed_kind', count(*), count(*) FILTER (WHERE kinds <> 1) FROM a
+UNION ALL SELECT 'unknown_user', count(*), count(*) FILTER (WHERE NOT EXISTS (FROM user_profiles p WHERE p.user_id = a.user_id)) FROM a
+UNION ALL SELECT 'unknown_city', count(*), count(*) FILTER (WHERE NOT EXISTS (FROM city_info c WHERE c.city_id = a.city_id)) FROM a
+UNION ALL SELECT 'unknown_product', count(*), count(*) FILTER (WHERE NOT EXISTS (FROM product_info p WHERE p.product_id = a.click_product_id))
+          FROM a WHERE click_product_id IS DISTINCT FROM -1
+"""
+
+
+def action_audit_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Rows of the action log that fail each of seven checks; the report ``failed_actions`` has the rows."""
+    actions = read_table(spark, base_dir, "user_actions")
+    known = {
+        "unknown_user": read_table(spark, base_dir, "user_profiles").select("user_id"),
+        "unknown_product": read_table(spark, base_dir, "product_info").select("product_id"),
+        "unknown_city": read_table(spark, base_dir, "city_info").select("city_id"),
+    }
+    ids = _stored(audit.failing_ids(actions, known), "failing_ids", run_id)
+    failed = _stored(audit.failures(actions, ids), "failed_actions", run_id)
+    return _stored(audit.audit_report(actions, failed), "action_audit", run_id)
+
+
+AD_REACH_SQL = CLICKS_CTE + """
+, d AS (SELECT DISTINCT ad_id, date FROM clicks)
+SELECT f.ad_id, f.date AS from_date, t.date AS to_date, count(*) AS clicks, count(DISTINCT c.user_id) AS reach
+FROM d f JOIN d t ON f.ad_id = t.ad_id AND f.date <= t.date
+JOIN clicks c ON c.ad_id = f.ad_id AND c.date BETWEEN f.date AND t.date
+GROUP BY ALL
+"""
+
+
+def ad_reach_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """How many users each ad reached in any span of days, to within a few percent.
+
+    The report ``ad_reach_days`` keeps a summary per ad and day.  New days are added to it, and
+    ``ads.span_reach`` then covers old and new ones without reading old clicks again.
+    """
+    days = ads.reach_days(ads.distinct_clicks(read_table(spark, base_dir, "ad_click_feed")))
+    return _stored(ads.span_reach(_stored(days, "ad_reach_days", run_id)), "ad_reach", run_id)
+
+
+def identity_groups_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Devices, accounts and phone numbers by the group that links join them to."""
+    links = identity.identity_links(read_table(spark, base_dir, "app_log_lines"), read_table(spark, base_dir, "order_messages"))
+    groups = identity.linked_groups(_stored(links, "identity_links", run_id))
+    return _stored(identity.identity_map(groups), "identity_groups", run_id)
+
+
+def purchase_forecast_job(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Every user's chance of paying in the week after the log ends.
+
+    The model learns from the log's last week and what came before.  To see how good that is, the last week is
+    also forecast by a model that knows only earlier days; the report ``forecast_quality`` compares
+    it with what happened.  Dates that do not parse count for nothing; without any, all scores are 0.
+    """
+    days = _stored(forecast.user_days(read_table(spark, base_dir, "user_actions")), "user_days", run_id)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    if last is None:
+        return _stored(days.select("user_id", F.lit(0.0).alias("score")).distinct(), "purchase_forecast", run_id)
+    week = dt.timedelta(days=forecast.WEEK)
+
+    def forecast_at(day: dt.date) -> DataFrame:
+        spans = forecast.spans_within(first, day - week)
+        model = forecast.learn(forecast.examples(days, day - week, spans))
+        return forecast.scores(model, forecast.examples(days, day, spans))
+
+    tested = _stored(forecast_at(last - week), "forecast_test", run_id)
+    write_report(forecast.agreement(tested), "forecast_quality", run_id)
+    return _stored(forecast_at(last).select("user_id", "score"), "purchase_forecast", run_id)
