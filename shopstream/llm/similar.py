@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.graph import components
@@ -85,9 +85,10 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
     In each band's bucket every text is linked to the smallest one only, and a link counts if
     two bands agree on it, so chance meetings do not chain groups together.
     """
-    rows = signed.select("node", F.explode("bands").alias("band")).repartition("band")
-    leaders = rows.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    met = rows.join(leaders, "band").where("node != leader").groupBy("node", "leader").count()
+    rows = signed.select("node", F.explode("bands").alias("band"))
+    # in node order, a bucket's smallest text comes first: one shuffle and one sort find it
+    so_far = Window.partitionBy("band").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    met = rows.withColumn("leader", F.first("node").over(so_far)).where("node != leader").groupBy("node", "leader").count()
     grouped = components(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
     grouped = grouped.select("node", F.col("component").alias("group"))
     return grouped.union(grouped.select("group", "group").distinct())
