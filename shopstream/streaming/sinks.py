@@ -11,9 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def deliver_in_batches(batch: DataFrame, batch_id: int, folder: str, size: int = 10) -> None:
-    """Deliver one micro-batch as files of at most ``size`` rows; the last may be short."""
-    batch.write.mode("overwrite").option("maxRecordsPerFile", size).parquet(f"{folder}/batch_id={batch_id}")
+def deliver_in_batches(batch: DataFrame, batch_id: int, folder: str, size: int = 10, per_file: int = 1) -> None:
+    """Deliver one micro-batch in deliveries of at most ``size`` rows; each task's last may be short.
+
+    A file holds up to ``per_file`` whole deliveries, one after the other.  The column ``delivery``
+    tells them apart: it is different for every delivery of the micro-batch.
+    """
+    # the id counts a task's rows from 0 in its lower 33 bits, and the task in those above
+    row = F.monotonically_increasing_id()
+    place = row.bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = batch.withColumn("delivery", row - place % size)
+    numbered.write.mode("overwrite").option("maxRecordsPerFile", size * per_file).parquet(f"{folder}/batch_id={batch_id}")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity, ads, windows
 from shopstream.operators.cdc import distinct_changes, normalize_changes
-from shopstream.streaming import ad_monitor, clicks, feeds
+from shopstream.streaming import ad_monitor, clicks, feeds, sinks
 
 
 def split_table(src, parts, shuffle_seed=None):
@@ -117,6 +117,18 @@ def test_buffered_delivery_restart_loses_and_repeats_nothing(spark, sf_mid):
     assert max(r["count"] for r in sizes) <= 10
 
 
+def test_files_hold_many_whole_deliveries(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    sinks.deliver_in_batches(spark.range(0, 1037, 1, 2), 0, folder, 10, per_file=20)
+    got = spark.read.parquet(folder).withColumn("file", F.input_file_name())
+    assert sorted(r["id"] for r in got.collect()) == list(range(1037))
+    deliveries = got.groupBy("delivery").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files")).collect()
+    assert all(r["files"] == 1 for r in deliveries)
+    # both tasks end with a short delivery: 518 and 519 rows
+    assert sorted(r["n"] for r in deliveries) == [8, 9] + [10] * 102
+    assert got.select("file").distinct().count() == 6
+
+
 def test_ad_monitor_feedback_matches_batch_form(spark, sf_mid):
     src = f"{sf_mid}/ad_click_feed.parquet"
     schema = spark.read.parquet(src).schema
