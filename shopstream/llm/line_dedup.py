@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
-from shopstream.llm.tables import release_shuffles, rows_listed, stored, whole_text
+from shopstream.llm.tables import release_shuffles, remove_tables, rows_listed, stored, whole_text
 
 #: With runs of four characters, lines from 39 characters on stay similar at 80 in 100 if one inner
 #: character differs.  Runs of three make unrelated lines up to half alike.
 SHINGLE, ROWS = 4, 5
+#: Short lines have far more bytes of bands than of text, so their bands are compared in shares.
+PASSES = 3
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -90,9 +92,11 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
     places = places.withColumn("node", F.xxhash64("line"))
     lines = places.select("node", F.col("line").alias("body")).dropDuplicates(["node"])
     signed = stored(lines.withColumn("bands", signer(percent)("body")), "line_signatures")
-    groups = stored(candidate_groups(signed), "line_candidates")
+    groups = stored(candidate_groups(signed, PASSES), "line_candidates")
     members = rows_listed(signed.select("node", "body"), groups, "node")
     found = confirmed_components(members.select("group", "node", "body"), character_shingles, percent)
+    # the members are stored by now, and signatures take more room than the texts
+    remove_tables(signed, groups)
 
     slim = stored(places.select("identity", "document", "at", "node"), "line_places")
     place = F.struct("identity", "document", "at")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.graph import components
-from shopstream.llm.tables import stored, uniform
+from shopstream.llm.tables import remove_tables, stored, uniform
 
 #: Most texts, and about the most bytes, that one task compares at once.
 GROUP_TEXTS, GROUP_BYTES = 4096, 16 << 20
@@ -79,17 +79,33 @@ def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def candidate_groups(signed: DataFrame) -> DataFrame:
+def candidate_groups(signed: DataFrame, passes: int = 1) -> DataFrame:
     """``node`` and ``group`` for texts that share bands, from distinct (node, bands) rows.
 
     In each band's bucket every text is linked to the smallest one only, and a link counts if
     two bands agree on it, so chance meetings do not chain groups together.
+
+    With several ``passes``, each takes its share of every text's bands and stores the links it
+    finds.  The groups are the same, but only one share of the bands is on disk at a time.
     """
-    rows = signed.select("node", F.explode("bands").alias("band"))
-    # in node order, a bucket's smallest text comes first: one shuffle and one sort find it
-    so_far = Window.partitionBy("band").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    met = rows.withColumn("leader", F.first("node").over(so_far)).where("node != leader").groupBy("node", "leader").count()
+
+    def links(bands: Column) -> DataFrame:
+        rows = signed.select("node", F.explode(bands).alias("band"))
+        # in node order, a bucket's smallest text comes first: one shuffle and one sort find it
+        so_far = Window.partitionBy("band").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+        led = rows.withColumn("leader", F.first("node").over(so_far)).where("node != leader")
+        return led.groupBy("node", "leader").count()
+
+    parts = []
+    if passes == 1:
+        met = links(F.col("bands"))
+    else:
+        width = F.ceil(F.size("bands") / passes).cast("int")
+        shares = [F.slice("bands", width * i + 1, width) for i in range(passes)]
+        parts = [stored(links(share), "band_links") for share in shares]
+        met = reduce(DataFrame.union, parts).groupBy("node", "leader").agg(F.sum("count").alias("count"))
     grouped = components(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    remove_tables(*parts)
     grouped = grouped.select("node", F.col("component").alias("group"))
     return grouped.union(grouped.select("group", "group").distinct())
 

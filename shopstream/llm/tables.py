@@ -34,8 +34,21 @@ def remove_stored(spark: SparkSession, keep: int = 0) -> None:
     Results that still read them fail afterwards, so write those first.
     """
     while len(MADE) > keep:
-        path = spark._jvm.org.apache.hadoop.fs.Path(MADE.pop(0))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(spark, MADE.pop(0))
+
+
+def remove_tables(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned and that no later step reads."""
+    for table in tables:
+        runs = {file.rsplit("/", 2)[-2] for file in table.inputFiles()}
+        for path in [p for p in MADE if p.rsplit("/", 1)[1] in runs]:
+            MADE.remove(path)
+            _delete(table.sparkSession, path)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:

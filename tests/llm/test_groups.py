@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shopstream.llm import line_dedup, near_dedup, similar
+from shopstream.llm import line_dedup, near_dedup, similar, tables
 from shopstream.llm.graph import components
 from shopstream.llm.similar import Permutations
 
@@ -53,6 +53,24 @@ def edited_copies():
     return list(enumerate(rows))
 
 
+def test_bands_compared_in_shares_give_the_same_groups(spark):
+    # 1 and 2 agree on the first and the last band, 3 and 4 on two neighbours, 5 and 1 on one only
+    bands = {1: [1, 2, 3, 4, 5], 2: [1, 12, 13, 14, 5], 3: [21, 22, 23, 24, 25], 4: [31, 22, 23, 34, 35], 5: [41, 2, 43, 44, 45]}
+    signed = spark.createDataFrame(list(bands.items()), "node long, bands array<long>")
+    for passes in (1, 2, 3, 7):
+        found = similar.candidate_groups(signed, passes).collect()
+        assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3), (4, 3)]
+
+
+def test_line_signatures_are_gone_before_texts_are_written(spark):
+    before = set(tables.MADE)
+    text = "a made-up line that is long enough to be compared\nanother one"
+    result = line_dedup.drop_similar_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    left = {path.split("/")[-2] for path in set(tables.MADE) - before}
+    assert "line_nodes" in left and not left & {"line_signatures", "line_candidates", "band_links"}
+    assert {r.doc_id: r.n_dropped for r in result.collect()} == {1: 0, 2: 2}
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, edited_copies, n, percent):
     df = spark.createDataFrame(edited_copies, "doc_id long, text string").selectExpr("*", "'x' as kept", "1 as node")
