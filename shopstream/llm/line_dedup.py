@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shopstream.llm.similar import Permutations, band_keys, bands_for, candidate_groups, confirmed_components
+from shopstream.llm.similar import SLICE_KEYS, band_keys, bands_for, confirmed_components, sketches, sliced, sliced_groups
 from shopstream.llm.tables import release_shuffles, remove_tables, rows_listed, stored, whole_text
 
 #: With runs of four characters, lines from 39 characters on stay similar at 80 in 100 if one inner
 #: character differs.  Runs of three make unrelated lines up to half alike.
 SHINGLE, ROWS = 4, 5
-#: Short lines have far more bytes of bands than of text, so their bands are compared in shares.
-PASSES = 3
+#: Lines signed at once; their hashes fit a processor's cache.
+PIECE = 500
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -48,24 +51,27 @@ def character_shingles(line: str) -> np.ndarray:
     return np.unique(character_runs([line])[0])
 
 
-def signer(percent: int):
+def signer(percent: int, slices: int):
+    """Band keys of lines (node, line), dealt to slices; lines repeated in a batch are signed once."""
     bands = bands_for(percent / 100, ROWS)
 
-    @F.pandas_udf("array<long>")
-    def signed(lines: pd.Series) -> pd.Series:
-        hashes, counts = character_runs(lines.tolist())
-        lowest = Permutations(bands * ROWS).smallest((hashes >> np.uint64(32)).astype(np.uint32), counts)
-        return pd.Series(list(band_keys(lowest, ROWS)), dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, first = np.unique(batch["node"].to_numpy(), return_index=True)
+            lines = batch["line"].take(pa.array(first)).to_pylist()
+            pieces = [character_runs(lines[at : at + PIECE]) for at in range(0, len(lines), PIECE)]
+            if pieces:
+                yield sliced(np.concatenate([band_keys(sketches(*piece, bands * ROWS), ROWS) for piece in pieces]), nodes, slices)
 
-    return signed
+    return run
 
 
 @F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     """The texts without the lines at the given positions."""
 
-    def rest(text: str, gone: np.ndarray | None) -> str:
-        if gone is None or not len(gone):
+    def rest(text: str | None, gone: np.ndarray | None) -> str | None:
+        if text is None or gone is None:
             return text
         gone = set(gone.tolist())
         return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
@@ -73,6 +79,13 @@ def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([rest(t, g) for t, g in zip(texts, dropped)], dtype=object)
 
 
+def without_edges(line: Column) -> Column:
+    """The line without white space around it.  Trimming walks through the whole line, so others are left alone."""
+    blanks = " \t\r"
+    edged = reduce(or_, [at(line, F.lit(blank)) for at in (F.startswith, F.endswith) for blank in blanks])
+    return F.when(edged, F.btrim(line, F.lit(blanks))).otherwise(line)
+
+
 def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one line of every group of similar lines over all documents.
 
@@ -88,26 +101,29 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
     body = whole_text(text)
     document = F.xxhash64(F.col(identity), F.col(identity).isNull(), body)
     places = df.select(F.col(identity).alias("identity"), document.alias("document"), F.posexplode(F.split(body, "\n")).alias("at", "line"))
-    places = places.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
+    places = places.withColumn("line", without_edges(F.col("line"))).where("line != ''")
     places = places.withColumn("node", F.xxhash64("line"))
-    lines = places.select("node", F.col("line").alias("body")).dropDuplicates(["node"])
-    signed = stored(lines.withColumn("bands", signer(percent)("body")), "line_signatures")
-    groups = stored(candidate_groups(signed, PASSES), "line_candidates")
-    members = rows_listed(signed.select("node", "body"), groups, "node")
+    slim = stored(places.select("identity", "document", "at", "node"), "line_places")
+
+    slices = slim.count() * bands_for(percent / 100, ROWS) // SLICE_KEYS + 1
+    dealt = places.select("node", "line").mapInArrow(signer(percent, slices), "slice int, bands array<int>, nodes array<long>")
+    groups = stored(sliced_groups(dealt), "line_candidates")
+    # only candidates' texts are shuffled, so the documents are read again for them
+    members = rows_listed(places.select("node", F.col("line").alias("body")), groups, "node").dropDuplicates(["node"])
     found = confirmed_components(members.select("group", "node", "body"), character_shingles, percent)
-    # the members are stored by now, and signatures take more room than the texts
-    remove_tables(signed, groups)
+    remove_tables(groups)
 
-    slim = stored(places.select("identity", "document", "at", "node"), "line_places")
+    # most lines are like no other: they are left out before places are compared
+    slim = slim.join(found, "node", "left").select("identity", "document", "at", F.coalesce("component", "node").alias("component"))
+    repeated = slim.groupBy("component").count().where("count > 1").select("component")
+    shared = stored(slim.join(repeated, "component"), "line_nodes")
     place = F.struct("identity", "document", "at")
-    first = slim.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(found, "node", "left")
-    first = stored(first.withColumn("component", F.coalesce("component", "node")), "line_nodes")
-    heads = first.groupBy("component").agg(F.min("first").alias("head"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    heads = first.select("node", "component").join(heads, "component").select("node", "head")
-    gone = slim.join(heads, "node").where(place != F.col("head")).groupBy("document").agg(F.collect_set("at").alias("gone"))
+    heads = shared.groupBy("component").agg(F.min(place).alias("head"))
+    gone = shared.join(heads, "component").where(place != F.col("head")).groupBy("document").agg(F.collect_set("at").alias("gone"))
+    gone = stored(gone, "lines_gone")
     rows = df.drop("n_lines", "n_dropped").select(F.struct("*").alias("row"), document.alias("document")).join(gone, "document", "left")
     own = F.col(f"row.{text}")
-    cleaned = F.when(F.size("gone") > 0, without_lines(F.coalesce(own.cast("string"), F.lit("")), "gone")).otherwise(own)
+    cleaned = F.coalesce(without_lines(F.when(F.col("gone").isNotNull(), own.cast("string")), "gone"), own)
     kept = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns if c not in ("n_lines", "n_dropped")]
     n_lines = F.when(own.isNull(), 0).otherwise(F.size(F.split(own, "\n")))
     return rows.select(*kept, n_lines.alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))

@@ -7,6 +7,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ GROUP_TEXTS, GROUP_BYTES = 4096, 16 << 20
 #: Best-linked texts of a part of a very large group that stand for it in the next round.
 DELEGATES = 64
 CHUNK = 4096
+#: Bits of a sketch's value that hold the turn.
+TURN_BITS = 10
+#: About the most band keys that one task matches at once.
+SLICE_KEYS = 2_000_000
 
 
 def bands_for(threshold: float, rows: int, miss: float = 2e-4) -> int:
@@ -66,6 +72,32 @@ class Permutations:
         return low
 
 
+def sketches(hashes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """``size`` values for each of many sets; two sets agree on each value as often as on an element.
+
+    ``hashes`` holds the sets' 64-bit hashes one after the other and ``counts`` their sizes, none
+    of them 0.  Every turn deals a set's elements to random places, where the smallest hash of the
+    earliest turn stays.  A set with all places taken is done, so a long one needs few turns; from
+    turn ``size`` on, all elements go to one place after the other.
+    """
+    scale = np.random.default_rng(1).integers(0, 1 << 63, 2 * size, np.uint64) * np.uint64(2) + np.uint64(1)
+    free = np.uint32(np.iinfo(np.uint32).max)
+    out = np.full((len(counts), size), free)
+    sets = np.arange(len(counts))
+    for turn in range(2 * size):
+        dealt = (hashes * scale[turn]) >> np.uint64(32)
+        if turn < size:
+            dealt *= np.uint64(size)
+        place = (dealt >> np.uint64(32)).view(np.int64) if turn < size else turn - size
+        value = dealt.astype(np.uint32) >> np.uint32(TURN_BITS) | np.uint32(turn << (32 - TURN_BITS))
+        np.minimum.at(out.reshape(-1), np.repeat(sets * size, counts) + place, value)
+        going = (out[sets] == free).any(1)
+        if not going.any():
+            break
+        hashes, sets, counts = hashes[np.repeat(going, counts)], sets[going], counts[going]
+    return out
+
+
 def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key per band of ``rows`` signature values, different for every band.
 
@@ -104,12 +136,57 @@ def candidate_groups(signed: DataFrame, passes: int = 1) -> DataFrame:
         shares = [F.slice("bands", width * i + 1, width) for i in range(passes)]
         parts = [stored(links(share), "band_links") for share in shares]
         met = reduce(DataFrame.union, parts).groupBy("node", "leader").agg(F.sum("count").alias("count"))
-    grouped = components(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    grouped = linked_groups(met)
     remove_tables(*parts)
+    return grouped
+
+
+def linked_groups(met: DataFrame) -> DataFrame:
+    """``node`` and ``group`` from links (node, leader, count) on which two bands agree."""
+    grouped = components(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
     grouped = grouped.select("node", F.col("component").alias("group"))
     return grouped.union(grouped.select("group", "group").distinct())
 
 
+def sliced(keys: np.ndarray, nodes: np.ndarray, slices: int) -> pa.RecordBatch:
+    """Band keys (a row per node) and their nodes as arrays, one row for each slice of the key range."""
+    keys = keys.view(np.uint64)
+    part = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32).ravel()
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    # within a slice, 32 bits tell keys apart: two bands must agree by chance to make a false candidate
+    bands = pa.ListArray.from_arrays(ends, pa.array(keys.astype(np.uint32).view(np.int32).ravel()[order]))
+    owners = pa.ListArray.from_arrays(ends, pa.array(np.repeat(nodes, keys.shape[1])[order]))
+    return pa.RecordBatch.from_arrays([pa.array(found), bands, owners], ["slice", "bands", "nodes"])
+
+
+def slice_links(rows: pa.Table) -> pa.Table:
+    """For each band key of a slice, every other node with the smallest one, as ``node`` and ``leader``."""
+    bands, nodes = (pc.list_flatten(rows[c]).to_numpy() for c in ("bands", "nodes"))
+    order = np.argsort(bands)
+    bands, nodes = bands[order], nodes[order]
+    same = bands[1:] == bands[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    bands, nodes = bands[shared], nodes[shared]
+    order = np.lexsort((nodes, bands))
+    bands, nodes = bands[order], nodes[order]
+    starts = np.flatnonzero(np.diff(bands, prepend=bands[:1] ^ 1))
+    leaders = np.repeat(nodes[starts], np.diff(np.append(starts, len(bands))))
+    # a node may come several times, and counts once a band
+    new = (nodes != leaders) & (np.diff(nodes, prepend=nodes[:1]) != 0)
+    return pa.table({"node": nodes[new], "leader": leaders[new]})
+
+
+def sliced_groups(dealt: DataFrame) -> DataFrame:
+    """The same groups as ``candidate_groups``, from the rows of ``sliced``; nodes may repeat.
+
+    Arrays of keys take less room in a shuffle than a row for each, and are matched faster.
+    """
+    links = dealt.groupBy("slice").applyInArrow(slice_links, "node long, leader long")
+    return linked_groups(links.groupBy("node", "leader").count())
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two of the sets have in common."""
     sizes = [len(s) for s in sets]

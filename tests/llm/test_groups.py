@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopstream.llm import line_dedup, near_dedup, similar, tables
@@ -62,6 +63,51 @@ def test_bands_compared_in_shares_give_the_same_groups(spark):
         assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3), (4, 3)]
 
 
+def test_bands_in_slices_give_the_same_groups(spark):
+    bands = {1: [1, 2, 3, 4, 5], 2: [1, 12, 13, 14, 5], 3: [21, 22, 23, 24, 25], 4: [31, 22, 23, 34, 35], 5: [41, 2, 43, 44, 45]}
+    keys = np.array(list(bands.values()), np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    nodes = np.array(list(bands))
+    for slices in (1, 2, 9):
+        # all nodes come twice, which must not count as a second band in common
+        dealt = pa.Table.from_batches([similar.sliced(keys.view(np.int64), nodes, slices)] * 2)
+        found = similar.sliced_groups(spark.createDataFrame(dealt)).collect()
+        assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3), (4, 3)]
+
+
+def test_sketches_agree_as_often_as_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 10, 100, 3000):
+        both, one, other = (rng.integers(0, 1 << 63, (400, n * size), np.uint64) * np.uint64(2) for n in (8, 1, 1))
+        left, right = (np.concatenate([both, rest], 1) for rest in (one, other))
+        counts = np.full(400, 9 * size)
+        a, b = (similar.sketches(side.ravel(), counts, 60) for side in (left, right))
+        assert abs((a == b).mean() - 0.8) < 0.02
+        assert (a[7] == similar.sketches(left[7], counts[:1], 60)[0]).all()
+
+
+def test_only_lines_like_others_are_written(spark, monkeypatch):
+    written = set()
+
+    def watched(df, name):
+        table = tables.stored(df, name)
+        if "body" in table.columns:
+            written.update(r.body for r in table.select("body").collect())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    monkeypatch.setattr(similar, "stored", watched)
+    alike = ["Please read all 14 pages before noon today", "Please read all 15 pages before noon today"]
+    text = "\n".join([*alike, "The slow red hen", "Nothing here is like another line"])
+    kept = line_dedup.drop_similar_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert kept.n_dropped == 1 and written == set(alike)
+
+
+def test_white_space_around_lines_does_not_count(spark):
+    lines = ["ab", " ab", "ab\r", "\tab \t", "a b", "ab\u00a0"]
+    kept = line_dedup.drop_similar_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert kept.text.split("\n") == ["ab", "a b", "ab\u00a0"]
+
+
 def test_line_signatures_are_gone_before_texts_are_written(spark):
     before = set(tables.MADE)
     text = "a made-up line that is long enough to be compared\nanother one"
