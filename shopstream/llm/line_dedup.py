@@ -24,21 +24,28 @@ PIECE = 500
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+def run_hashes(text: str) -> np.ndarray:
+    """Hashes of all runs of four characters; hashes of two neighbouring pairs are joined."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    pairs = (codes[:-1] << np.uint64(32)) | codes[1:]
+    pairs += np.uint64(1)
+    hashes = pairs[:-2] * MIX
+    hashes ^= hashes >> np.uint64(32)
+    hashes ^= pairs[2:]
+    hashes *= MIX
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= MIX
+    return hashes
+
+
 def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of four characters, line after line, and how many each line has.
 
-    Hashes of one character are joined to hashes of two and four.  A line of fewer characters is
-    one run, filled up with zeros.
+    A line of fewer characters is one run, filled up with zeros.
     """
     filled = [line.ljust(SHINGLE, "\0") for line in lines]
     sizes = np.fromiter(map(len, filled), np.int64, len(filled))
-    hashes = np.frombuffer("".join(filled).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
-    width = 1
-    while width < SHINGLE:
-        hashes = (hashes[:-width] * MIX) ^ hashes[width:]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= MIX
-        width *= 2
+    hashes = run_hashes("".join(filled))
     # runs that begin in a line's last three characters reach into the next line
     inside = np.ones(len(hashes), bool)
     across = np.cumsum(sizes)[:-1, None] - np.arange(1, SHINGLE)
@@ -48,7 +55,9 @@ def character_runs(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def character_shingles(line: str) -> np.ndarray:
     """Sorted distinct hashes of the line's runs of four characters; a shorter line is one shingle."""
-    return np.unique(character_runs([line])[0])
+    hashes = run_hashes(line.ljust(SHINGLE, "\0"))
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def signer(percent: int, slices: int):
@@ -107,7 +116,7 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
 
     slices = slim.count() * bands_for(percent / 100, ROWS) // SLICE_KEYS + 1
     dealt = places.select("node", "line").mapInArrow(signer(percent, slices), "slice int, bands array<int>, nodes array<long>")
-    groups = stored(sliced_groups(dealt), "line_candidates")
+    groups = stored(sliced_groups(dealt, slices), "line_candidates")
     # only candidates' texts are shuffled, so the documents are read again for them
     members = rows_listed(places.select("node", F.col("line").alias("body")), groups, "node").dropDuplicates(["node"])
     found = confirmed_components(members.select("group", "node", "body"), character_shingles, percent)
@@ -125,5 +134,6 @@ def drop_similar_lines(df: DataFrame, percent: int = 80, identity: str = "doc_id
     own = F.col(f"row.{text}")
     cleaned = F.coalesce(without_lines(F.when(F.col("gone").isNotNull(), own.cast("string")), "gone"), own)
     kept = [cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns if c not in ("n_lines", "n_dropped")]
-    n_lines = F.when(own.isNull(), 0).otherwise(F.size(F.split(own, "\n")))
+    unbroken = F.replace(own.cast("string"), F.lit("\n"))
+    n_lines = F.when(own.isNull(), 0).otherwise(F.octet_length(own.cast("string")) - F.octet_length(unbroken) + 1)
     return rows.select(*kept, n_lines.alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"))

@@ -85,12 +85,17 @@ def sketches(hashes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     out = np.full((len(counts), size), free)
     sets = np.arange(len(counts))
     for turn in range(2 * size):
-        dealt = (hashes * scale[turn]) >> np.uint64(32)
+        place = hashes * scale[turn]
+        place >>= np.uint64(32)
         if turn < size:
-            dealt *= np.uint64(size)
-        place = (dealt >> np.uint64(32)).view(np.int64) if turn < size else turn - size
-        value = dealt.astype(np.uint32) >> np.uint32(TURN_BITS) | np.uint32(turn << (32 - TURN_BITS))
-        np.minimum.at(out.reshape(-1), np.repeat(sets * size, counts) + place, value)
+            place *= np.uint64(size)
+        value = place.astype(np.uint32)
+        value >>= np.uint32(TURN_BITS)
+        value |= np.uint32(turn << (32 - TURN_BITS))
+        place >>= np.uint64(32)
+        place = place.view(np.int64)
+        place += np.repeat(sets * size + max(turn - size, 0), counts)
+        np.minimum.at(out.reshape(-1), place, value)
         going = (out[sets] == free).any(1)
         if not going.any():
             break
@@ -136,55 +141,73 @@ def candidate_groups(signed: DataFrame, passes: int = 1) -> DataFrame:
         shares = [F.slice("bands", width * i + 1, width) for i in range(passes)]
         parts = [stored(links(share), "band_links") for share in shares]
         met = reduce(DataFrame.union, parts).groupBy("node", "leader").agg(F.sum("count").alias("count"))
-    grouped = linked_groups(met)
+    grouped = linked_groups(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
     remove_tables(*parts)
     return grouped
 
 
-def linked_groups(met: DataFrame) -> DataFrame:
-    """``node`` and ``group`` from links (node, leader, count) on which two bands agree."""
-    grouped = components(met.where("count > 1").select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    grouped = grouped.select("node", F.col("component").alias("group"))
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``node`` and ``group`` of all texts with links (a, b)."""
+    grouped = components(links).select("node", F.col("component").alias("group"))
     return grouped.union(grouped.select("group", "group").distinct())
 
 
+def in_slices(hashes: np.ndarray, slices: int, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """The columns as arrays, one row for each slice of the hashes' range that has any."""
+    part = (hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+    order = np.argsort(part.astype(np.min_scalar_type(slices)), kind="stable")
+    part = part[order].astype(np.int32)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    return {"slice": pa.array(part[starts])} | {n: pa.ListArray.from_arrays(ends, pa.array(c[order])) for n, c in columns.items()}
+
+
 def sliced(keys: np.ndarray, nodes: np.ndarray, slices: int) -> pa.RecordBatch:
     """Band keys (a row per node) and their nodes as arrays, one row for each slice of the key range."""
-    keys = keys.view(np.uint64)
-    part = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32).ravel()
-    order = np.argsort(part, kind="stable")
-    found, starts = np.unique(part[order], return_index=True)
-    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    hashes = keys.view(np.uint64).ravel()
     # within a slice, 32 bits tell keys apart: two bands must agree by chance to make a false candidate
-    bands = pa.ListArray.from_arrays(ends, pa.array(keys.astype(np.uint32).view(np.int32).ravel()[order]))
-    owners = pa.ListArray.from_arrays(ends, pa.array(np.repeat(nodes, keys.shape[1])[order]))
-    return pa.RecordBatch.from_arrays([pa.array(found), bands, owners], ["slice", "bands", "nodes"])
-
-
-def slice_links(rows: pa.Table) -> pa.Table:
-    """For each band key of a slice, every other node with the smallest one, as ``node`` and ``leader``."""
-    bands, nodes = (pc.list_flatten(rows[c]).to_numpy() for c in ("bands", "nodes"))
-    order = np.argsort(bands)
-    bands, nodes = bands[order], nodes[order]
-    same = bands[1:] == bands[:-1]
-    shared = np.append(same, False) | np.append(False, same)
-    bands, nodes = bands[shared], nodes[shared]
-    order = np.lexsort((nodes, bands))
-    bands, nodes = bands[order], nodes[order]
-    starts = np.flatnonzero(np.diff(bands, prepend=bands[:1] ^ 1))
-    leaders = np.repeat(nodes[starts], np.diff(np.append(starts, len(bands))))
-    # a node may come several times, and counts once a band
-    new = (nodes != leaders) & (np.diff(nodes, prepend=nodes[:1]) != 0)
-    return pa.table({"node": nodes[new], "leader": leaders[new]})
-
-
-def sliced_groups(dealt: DataFrame) -> DataFrame:
+    columns = {"bands": hashes.astype(np.uint32).view(np.int32), "nodes": np.repeat(nodes, keys.shape[1])}
+    return pa.RecordBatch.from_pydict(in_slices(hashes, slices, columns))
+
+
+def slice_links(slices: int):
+    """For each band key of a slice, every other node with the smallest one, dealt to slices again."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        bands, nodes = (pc.list_flatten(rows[c]).to_numpy() for c in ("bands", "nodes"))
+        order = np.argsort(bands)
+        bands, nodes = bands[order], nodes[order]
+        same = bands[1:] == bands[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        bands, nodes = bands[shared], nodes[shared]
+        order = np.lexsort((nodes, bands))
+        bands, nodes = bands[order], nodes[order]
+        starts = np.flatnonzero(np.diff(bands, prepend=bands[:1] ^ 1))
+        leaders = np.repeat(nodes[starts], np.diff(np.append(starts, len(bands))))
+        # a node may come several times, and counts once a band
+        new = (nodes != leaders) & (np.diff(nodes, prepend=nodes[:1]) != 0)
+        nodes, leaders = nodes[new], leaders[new]
+        return pa.table(in_slices(nodes.view(np.uint64), slices, {"nodes": nodes, "leaders": leaders}))
+
+    return run
+
+
+def agreed_links(rows: pa.Table) -> pa.Table:
+    """The links of a slice that come from at least two bands, as ``a`` and ``b``."""
+    nodes, leaders = (pc.list_flatten(rows[c]).to_numpy() for c in ("nodes", "leaders"))
+    order = np.lexsort((leaders, nodes))
+    nodes, leaders = nodes[order], leaders[order]
+    again = np.flatnonzero((nodes[1:] == nodes[:-1]) & (leaders[1:] == leaders[:-1]))
+    return pa.table({"a": nodes[again], "b": leaders[again]})
+
+
+def sliced_groups(dealt: DataFrame, slices: int) -> DataFrame:
     """The same groups as ``candidate_groups``, from the rows of ``sliced``; nodes may repeat.
 
     Arrays of keys take less room in a shuffle than a row for each, and are matched faster.
     """
-    links = dealt.groupBy("slice").applyInArrow(slice_links, "node long, leader long")
-    return linked_groups(links.groupBy("node", "leader").count())
+    links = dealt.groupBy("slice").applyInArrow(slice_links(slices), "slice int, nodes array<long>, leaders array<long>")
+    return linked_groups(links.groupBy("slice").applyInArrow(agreed_links, "a long, b long"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -246,7 +269,8 @@ def confirm(shingles: Callable[[str], np.ndarray], percent: int):
             sets = [shingles(t) for t in bodies[start:end]]
             if len(sets) == 2:
                 total = len(sets[0]) + len(sets[1])
-                shared = total - len(np.unique(np.concatenate(sets)))
+                both = np.sort(np.concatenate(sets))
+                shared = np.count_nonzero(both[1:] == both[:-1])
                 linked = (100 + percent) * shared >= percent * total
                 first, rank = np.array([0, 0 if linked else 1]), np.array([0, 1 if linked else 0])
             else:

@@ -70,7 +70,7 @@ def test_bands_in_slices_give_the_same_groups(spark):
     for slices in (1, 2, 9):
         # all nodes come twice, which must not count as a second band in common
         dealt = pa.Table.from_batches([similar.sliced(keys.view(np.int64), nodes, slices)] * 2)
-        found = similar.sliced_groups(spark.createDataFrame(dealt)).collect()
+        found = similar.sliced_groups(spark.createDataFrame(dealt), slices).collect()
         assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3), (4, 3)]
 
 
