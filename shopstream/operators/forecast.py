@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +53,13 @@ def learn(rows: DataFrame) -> PipelineModel:
 
 def scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``user_id``, the ``score`` from 0 to 1, and ``paid``."""
-    return model.transform(rows).select("user_id", vector_to_array("probability")[1].alias("score"), "paid")
+    # From the weights: a fresh model also holds its training summary and with it the session, which Spark
+    # cannot send to tasks once anything in the session was observed.
+    assembler, fitted = model.stages
+    margin = F.lit(fitted.intercept)
+    for column, weight in zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist()):
+        margin = margin + F.col(column) * weight
+    return rows.select("user_id", (1 / (1 + F.exp(-margin))).alias("score"), "paid")
 
 
 def agreement(scored: DataFrame) -> DataFrame:

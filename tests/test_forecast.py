@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shopstream.operators import forecast
@@ -31,6 +32,15 @@ def test_later_days_do_not_predict(spark):
     assert [(round(r[0]), r.paid) for r in got] == [(3, 1.0), (0, 0.0), (0, 0.0)]
 
 
+def test_scores_come_after_something_was_observed(spark):
+    spark.range(3).observe(Observation("seen"), F.count("*").alias("rows")).collect()
+    rows = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 4.0, 1.0), (4, 5.0, 1.0)], "user_id long, actions_7 double, paid double")
+    got = {r.user_id: r.score for r in forecast.scores(forecast.learn(rows), rows).collect()}
+    assert 0 <= got[1] < got[2] < 0.5 < got[3] < got[4] <= 1
+    nobody = rows.withColumn("paid", F.lit(0.0))
+    assert [r.score for r in forecast.scores(forecast.learn(nobody), nobody).collect()] == [0.0] * 4
+
+
 def test_every_user_has_a_score_near_the_share_of_buyers(spark, sf_mid):
     actions = spark.read.parquet(f"{sf_mid}/user_actions.parquet")
     scored = reports.purchase_forecast_job(spark, sf_mid).persist()
