op2_pii: most characters of a text fail one short test instead of eight patterns

Symptom: Replacing personal data took 807 CPU seconds per GB of documents, nearly all of it in one stage without a shuffle.
Evidence: In a local run over 51,282 documents, finding the values took 37.5 of 39.3 s. The pattern tried all eight kinds of value at every character.
Fix: The character at hand now decides which kinds are tried. Inside a word a letter starts none of them. The values found, their order and the pseudonyms are the same.
Effect: at 0.6 GB of input CPU 859 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 61 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5728 -> 2148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 153 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 317 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,6 +24,10 @@ KINDS = {
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{18,64}(?![0-9A-Za-z])",
 }
+#: The kinds that can start with a letter, always at the start of a word.
+WORDS = "|".join(KINDS[kind] for kind in ("email", "access_key", "secret"))
+#: Any kind.  The first character decides what is tried, so most letters cost one short test, not eight.
+VALUES = rf"(?=[\d+(])(?:{'|'.join(KINDS.values())})|(?=[A-Za-z])(?<![A-Za-z0-9])(?:{WORDS})"
 ROUNDS = 8
 #: Dates from 1900-01-01 to 2100-01-01 number 150 x 487.
 FIRST_DAY, DAYS = "1900-01-01", (150, 487)
@@ -184,11 +188,10 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     values stay; numbers that fail their check and impossible dates stay too.  Null texts stay
     null; repeated rows come out alike.
     """
-    pattern = "|".join(KINDS.values())
     added = ["n_replaced"]
-    rows = df.drop(*added).withColumn("n_replaced", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    rows = df.drop(*added).withColumn("n_replaced", F.regexp_extract_all(text, F.lit(VALUES), F.lit(0)))
     rows = rows.withColumn("n_replaced", F.transform("n_replaced", lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new"))))
-    around = F.split(text, pattern, -1)
+    around = F.split(text, VALUES, -1)
     put_back = F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get("n_replaced", i)["new"], F.lit("")))), "")
     changed = F.size(F.filter("n_replaced", lambda v: v["old"] != v["new"]))
     return rows.withColumn(text, F.when(F.size("n_replaced") > 0, put_back).otherwise(F.col(text))).withColumn(
