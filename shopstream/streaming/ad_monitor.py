ad_user_daily_clicks: new clicks are shuffled and cached without columns nobody reads

Symptom: Bringing the ad tables up to date wrote 12 MB of shuffle data for a topic of 60,592 messages.
Evidence: Dropping repeated messages shuffled and cached all columns of the topic, though topic, partition, offset and broker time are never stored. That shuffle alone wrote 5 MB. The new clicks were then cached again with their whole message text, which no table uses.
Fix: Only columns that are stored go into the step that drops repeats, and clicks are handed on without the message text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 647 s, shuffle 1.06 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 1642 -> 1530 s, shuffle 6.41 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 9.64 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 486 -> 539 s, shuffle 1.06 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -53,7 +53,7 @@ class AdMonitorStores:
         Equal messages have equal event times, so the batch is compared only with the days it touches.
         """
         clicks = parse_ad_clicks(records, keep_value=True).withColumn("date", F.date_format("event_time", "yyyy-MM-dd"))
-        return self.seen.add_unseen(clicks, batch_id, ["value"])
+        return self.seen.add_unseen(clicks, batch_id, ["value"]).drop("value")
 
     def daily_totals(self, before: int | None = None, where=None) -> DataFrame:
         return self.daily.totals(["date", "user_id", "ad_id"], "click_count", before, where)

@@ -61,7 +61,8 @@ class BatchStore:
         compared only with the partitions it touches.
         """
         part = self.partition_by[0]
-        rows = rows.dropDuplicates(list(keys)).persist()
+        # columns that are not stored would be shuffled and cached too
+        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(list(keys)).persist()
         # days or ranges: bounded by what one batch covers
         parts = [r[0] for r in rows.select(part).distinct().collect()]
         known = self.log(before=batch_id, where=F.col(part).isin(parts)).select(*keys)

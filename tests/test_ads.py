@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import DataFrame
 
 from shopstream.plans import ads
+from shopstream.streaming.ad_monitor import AdMonitorStores
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -87,3 +89,20 @@ def test_stored_tables_add_new_files_once(spark, tmp_path):
         assert read(ads.province_top_table) == [
             ("2025-10-31", "south", 1, 9, 21), ("2025-11-01", "north", 1, 7, 21), ("2025-11-01", "north", 2, 8, 5)
         ]
+
+
+def test_new_clicks_come_once_without_their_messages(spark, tmp_path):
+    """Made-up messages: a repeated one, one delivered again later, and three that are no clicks."""
+    ms = 1_762_000_000_000
+    click, other = f"{ms} north oslo 1 7", f"{ms + 1} north oslo 1 7"
+    stores = AdMonitorStores(spark, str(tmp_path))
+
+    def new(batch_id: int, *values: str | None) -> DataFrame:
+        rows = [("clicks", 0, i, v) for i, v in enumerate(values)]
+        records = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        return stores.new_clicks(records.selectExpr("*", "timestamp_millis(offset) AS timestamp"), batch_id)
+
+    first = new(0, click, click, None, "", "north oslo")
+    assert first.columns == ["event_time", "province", "city", "user_id", "ad_id", "date"]  # the text is the widest column
+    assert first.count() == 1
+    assert [new(1, click, other).count() for _ in range(2)] == [1, 1]  # a replayed batch gives the same clicks
