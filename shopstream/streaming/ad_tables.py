ad_city_daily_stats: a batch's own counts are not read back from the tables it just wrote

Symptom: Bringing the ad tables up to date read 198,108 rows for a topic of 60,592 messages.
Evidence: After the daily and the city counts were written, both were read from disk again, and the clicks were searched again for their days, users and provinces, to renew the blacklist and the rankings.
Fix: The counts of a batch are kept until the blacklist and the rankings are written. From disk come only the counts of earlier batches. Cached clicks are released as soon as they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 444 s, shuffle 1.01 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.57 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 1433 -> 1458 s, shuffle 6.07 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 23.29 -> 9.46 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 469 -> 655 s, shuffle 1.01 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.57 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import ads
 from shopstream.streaming.ad_monitor import AdMonitorStores
 from shopstream.streaming.runner import run_available
+from shopstream.streaming.store import BatchStore
 
 
 def keep_tables(spark: SparkSession, feed: DataFrame, folder: str, threshold: int = ads.BLACKLIST_THRESHOLD, top: int = 3) -> AdMonitorStores:
@@ -25,18 +26,26 @@ def keep_tables(spark: SparkSession, feed: DataFrame, folder: str, threshold: in
 
     def process(batch: DataFrame, batch_id: int) -> None:
         clicks = tables.new_clicks(batch, batch_id).persist()
-        tables.daily.write(ads.user_daily_clicks(clicks), batch_id)
-        tables.city.write(ads.city_daily_stats(clicks), batch_id)
+        daily, city = ads.user_daily_clicks(clicks).persist(), ads.city_daily_stats(clicks).persist()
+        tables.daily.write(daily, batch_id)
+        tables.city.write(city, batch_id)
         minute = F.date_trunc("minute", "event_time").alias("minute")
         tables.trend.write(clicks.groupBy(minute, "ad_id").agg(F.count("*").alias("click_count")), batch_id)
+        clicks.unpersist()
         # at most as many days as the batch covers
-        days = F.col("date").isin([r[0] for r in clicks.select("date").distinct().collect()])
-        users, places = clicks.select("date", "user_id").distinct(), clicks.select("date", "province").distinct()
-        totals = tables.daily_totals(batch_id + 1, days).join(users, ["date", "user_id"], "left_semi")
+        days = F.col("date").isin([r[0] for r in city.select("date").distinct().collect()])
+
+        def with_earlier(counts: DataFrame, store: BatchStore, group: list[str]) -> DataFrame:
+            """The batch's counts, and those that earlier batches stored for the same groups."""
+            earlier = store.log(batch_id, days).select(*counts.columns)
+            return counts.unionByName(earlier.join(counts.select(*group).distinct(), group, "left_semi"))
+
+        counts = with_earlier(daily, tables.daily, ["date", "user_id"])
+        totals = counts.groupBy("date", "user_id", "ad_id").agg(F.sum("click_count").alias("click_count"))
         tables.listed.write(ads.blacklist(totals, threshold).withColumn("listed_batch", F.lit(batch_id).cast("long")), batch_id)
-        totals = tables.city.totals(["date", "province", "city", "ad_id"], "click_count", batch_id + 1, days)
-        tables.province_top.write(ads.province_top(totals.join(places, ["date", "province"], "left_semi"), top), batch_id)
-        clicks.unpersist()
+        tables.province_top.write(ads.province_top(with_earlier(city, tables.city, ["date", "province"]), top), batch_id)
+        daily.unpersist()
+        city.unpersist()
 
     run_available(feed, f"{folder}/_checkpoint", process=process)
     return tables

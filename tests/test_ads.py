@@ -3,6 +3,7 @@ from pyspark.sql import DataFrame
 
 from shopstream.plans import ads
 from shopstream.streaming.ad_monitor import AdMonitorStores
+from shopstream.streaming.store import BatchStore
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -106,3 +107,23 @@ def test_new_clicks_come_once_without_their_messages(spark, tmp_path):
     assert first.columns == ["event_time", "province", "city", "user_id", "ad_id", "date"]  # the text is the widest column
     assert first.count() == 1
     assert [new(1, click, other).count() for _ in range(2)] == [1, 1]  # a replayed batch gives the same clicks
+
+
+def test_a_batch_does_not_read_back_its_own_counts(spark, tmp_path, monkeypatch):
+    """Made-up clicks of one user in two files; the counts pass the blacklist's limit with the second."""
+    ms = 1_762_000_000_000
+    path, bounds, log = f"{tmp_path}/ad_click_feed.parquet", [], BatchStore.log
+
+    def recorded(store: BatchStore, before: int | None = None, where=None) -> DataFrame:
+        if store.path.endswith("_clicks") or store.path.endswith("_stats"):
+            bounds.append(before)
+        return log(store, before, where)
+
+    monkeypatch.setattr(BatchStore, "log", recorded)
+    for batch in range(2):
+        rows = [("clicks", 0, i, f"{ms + 100 * batch + i} north oslo 1 7") for i in range(15)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        df.selectExpr("*", "timestamp_millis(offset) AS timestamp").coalesce(1).write.mode("append").parquet(path)
+        found = ads.blacklist_table(spark, str(tmp_path), run_id=tmp_path.name).collect()
+        assert [tuple(r) for r in found] == [(1, "2025-11-01")] * batch
+    assert bounds == [0, 0, 1, 1]  # each batch reads the daily and the city counts of earlier ones only
